@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from newsgrain.operators import calendar, clean as cleaning, keywords as kw, volume
-from newsgrain.plans import jobs
+from newsgrain.plans import jobs, publish
 from newsgrain.plans.layout import Layout
-from newsgrain.schemas import RAW_COLUMNS, TRACKED_TOPICS
+from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
+from newsgrain.sources import catalog
+from newsgrain.sources.csv import csv_roundtrip, read_positional_csv
 from newsgrain.sources.tables import load, new_run_folder, require_columns, write_table
 
 
@@ -238,3 +242,160 @@ def title_vocabulary_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.unknown_words(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- storage and publication
+
+
+def stored_marts(spark: SparkSession, data_dir: str, label: str = "marts") -> Layout:
+    """Clean the export and store all four marts under a fresh root; return its layout."""
+    layout = Layout(new_run_folder(spark, label))
+    clean = clean_rows(spark, data_dir)
+    jobs.volume_marts_job(clean, layout)
+    jobs.keywords_job(clean, lexicon(spark, data_dir), layout)
+    return layout
+
+
+def _private_database() -> str:
+    return publish.embedded_database_url(f"newsgrain_{uuid.uuid4().hex[:12]}")
+
+
+def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly mart to the same folder twice; the second write replaces the first."""
+    layout = Layout(new_run_folder(spark, "overwrite"))
+    mart = _monthly(spark, data_dir)
+    write_table(mart, layout.mart("monthly_total"))
+    write_table(mart, layout.mart("monthly_total"))
+    return jobs.read_mart(spark, layout, "monthly_total")
+
+
+def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_folder(spark, "csv-roundtrip")
+    cols = raw_articles(spark, data_dir).select("url", "title", "topic", "tags", "date")
+    return csv_roundtrip(cols, folder)
+
+
+def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.export_marts_csv(spark, stored_marts(spark, data_dir, "csv-export"))
+
+
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the keyword mart as CSV and read it back by position with its types."""
+    layout = stored_marts(spark, data_dir, "csv-scan")
+    publish.export_marts_csv(spark, layout, ["keywords_year"]).collect()
+    return read_positional_csv(spark, layout.csv("keywords_year"), MART_SCHEMAS["keywords_year"])
+
+
+def export_marts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout = stored_marts(spark, data_dir, "jdbc-export")
+    return publish.export_marts_jdbc(spark, layout, _private_database(), publish.EMBEDDED_DRIVER)
+
+
+def jdbc_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the relational targets twice (the second call changes nothing); report columns.
+
+    The column types come from the mart definitions; the data folder is not read.
+    """
+    url = _private_database()
+    publish.create_jdbc_targets(spark, url, publish.EMBEDDED_DRIVER).collect()
+    return publish.create_jdbc_targets(spark, url, publish.EMBEDDED_DRIVER)
+
+
+def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the 2022 keyword rows twice to an empty keyless table."""
+    rows = keywords(spark, data_dir).where(F.col("year") == 2022)
+    return publish.append_twice(spark, rows, _private_database(), "keywords_year", publish.EMBEDDED_DRIVER)
+
+
+def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the stored marts in namespace news (twice, the second a no-op) and read them."""
+    layout = stored_marts(spark, data_dir, "external")
+    catalog.register_marts(spark, layout.marts(), "news", relocate=True)
+    catalog.register_marts(spark, layout.marts(), "news")
+    return catalog.table_kinds(spark, list(layout.marts()), "news")
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout = stored_marts(spark, data_dir, "catalog")
+    return publish.catalog_publish(spark, layout, "news", relocate=True)
+
+
+def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish to a private database and the catalog, then count every target."""
+    layout = stored_marts(spark, data_dir, "published")
+    url = _private_database()
+    publish.export_marts_jdbc(spark, layout, url, publish.EMBEDDED_DRIVER).collect()
+    publish.catalog_publish(spark, layout, "news", relocate=True).collect()
+    return publish.published_tables(spark, url, publish.EMBEDDED_DRIVER, "news")
+
+
+# Plain-SQL statements of what the storage and publication queries return
+# (DuckDB dialect, input tables as views).
+
+_MART_SQL = {
+    "monthly_total": (volume.MONTHLY_TOTAL_SQL, "articles"),
+    "topic_monthly": (volume.TOPIC_MONTHLY_SQL, "articles"),
+    "seasonality": (volume.SEASONALITY_SQL, "avg_articles"),
+    "keywords_year": (kw.KEYWORDS_YEAR_SQL, "freq"),
+}
+
+
+def _summary_sql(label: str, names) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS {label}, count(*) AS rows, CAST(coalesce(sum({m}), 0) AS DOUBLE) AS measure_sum "
+        f"FROM ({sql})"
+        for n, (sql, m) in ((n, _MART_SQL[n]) for n in names)
+    )
+
+
+VOLUME_MARTS_SQL = _summary_sql("mart", ["monthly_total", "topic_monthly", "seasonality"])
+
+EXPORT_MARTS_CSV_SQL = _summary_sql("mart", list(_MART_SQL))
+
+EXPORT_MARTS_JDBC_SQL = _summary_sql("table_name", list(_MART_SQL))
+
+PARQUET_OVERWRITE_SQL = volume.MONTHLY_TOTAL_SQL
+
+CSV_EXPORT_ROUNDTRIP_SQL = "SELECT url, title, topic, tags, date FROM articles_raw"
+
+CSV_TYPED_SCAN_SQL = kw.KEYWORDS_YEAR_SQL
+
+JDBC_TYPED_TABLE_SQL = """
+SELECT * FROM (VALUES
+  ('monthly_total', 1, 'year', 'INT', CAST(NULL AS INTEGER)),
+  ('monthly_total', 2, 'month', 'INT', NULL),
+  ('monthly_total', 3, 'articles', 'INT', NULL),
+  ('topic_monthly', 1, 'year', 'INT', NULL),
+  ('topic_monthly', 2, 'month', 'INT', NULL),
+  ('topic_monthly', 3, 'topic', 'VARCHAR', 100),
+  ('topic_monthly', 4, 'articles', 'INT', NULL),
+  ('seasonality', 1, 'month', 'INT', NULL),
+  ('seasonality', 2, 'avg_articles', 'DOUBLE', NULL),
+  ('keywords_year', 1, 'year', 'INT', NULL),
+  ('keywords_year', 2, 'lemma', 'VARCHAR', 150),
+  ('keywords_year', 3, 'freq', 'INT', NULL)
+) t(table_name, position, column_name, data_type, max_length)
+"""
+
+JDBC_APPEND_SQL = f"""
+SELECT year, lemma, CAST(freq AS INTEGER) AS freq, CAST(2 AS BIGINT) AS copies
+FROM ({kw.KEYWORDS_YEAR_SQL}) WHERE year = 2022
+"""
+
+EXTERNAL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, 'EXTERNAL' AS kind, count(*) AS rows FROM ({sql})"
+    for n, (sql, _) in _MART_SQL.items()
+)
+
+CATALOG_PUBLISH_SQL = f"""
+SELECT 'top_lemmas_2022' AS "check", 2022 AS year, lemma, freq AS value
+FROM ({kw.TOP_KEYWORDS_IN_YEAR_SQL})
+UNION ALL
+SELECT 'yearly_total', year, NULL, total FROM ({volume.YEARLY_TOTAL_SQL})
+"""
+
+PUBLISHED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS target, '{n}' AS table_name, count(*) AS rows FROM ({sql})"
+    for n, (sql, _) in _MART_SQL.items()
+    for t in ("jdbc", "catalog")
+)

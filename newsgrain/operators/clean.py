@@ -8,6 +8,8 @@ counts downstream equal what the export holds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,20 @@ def keep_condition(first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:
     return F.col("title").isNotNull() & F.col("topic").isNotNull() & parsed_date(first, last).isNotNull()
 
 
-def clean_articles(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+def clean_articles(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR,
+                   leading: Sequence[str] = ()) -> DataFrame:
     """Typed clean articles: url, title, text, topic, tags, date, year, month.
 
     One output row per kept input row; a narrow transformation with no shuffle.
+    `leading` names extra input columns to keep in front (such as a delivery
+    number).
     """
     typed = raw.withColumn("date", iso_date("date"))
     kept = typed.where(
         F.col("title").isNotNull() & F.col("topic").isNotNull() & in_years(F.col("date"), first, last)
     )
-    return kept.withColumns({"year": F.year("date"), "month": F.month("date")}).select(*ARTICLE_COLUMNS)
+    out = kept.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return out.select(*leading, *ARTICLE_COLUMNS)
 
 
 def rejection_reason(first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:
@@ -101,19 +107,24 @@ def distinct_articles(clean: DataFrame) -> DataFrame:
 # tables registered as views under their own names. Tests run them next to the
 # Spark plans to confirm both give the same rows.
 
-CLEAN_ROWS_SQL = """
-SELECT url, title, text, topic, tags, d AS date,
+def clean_rows_sql(table: str = "articles_raw", leading: str = "") -> str:
+    """SQL for the clean rows of an export-shaped table; `leading` adds columns in front."""
+    return f"""
+SELECT {leading}url, title, text, topic, tags, d AS date,
        CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
 FROM (
   SELECT *,
-         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d
-  FROM articles_raw
+  FROM {table}
 )
 WHERE title IS NOT NULL AND topic IS NOT NULL
   AND d BETWEEN DATE '2019-01-01' AND DATE '2023-12-31'
 """
 
+
+CLEAN_ROWS_SQL = clean_rows_sql()
+
 CLEAN_ARTICLES_SQL = CLEAN_ROWS_SQL
 
 ROW_COUNT_AUDIT_SQL = f"""

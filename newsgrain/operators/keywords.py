@@ -194,17 +194,27 @@ def unknown_words(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in sorted(STOP_WORDS))
 
-_TOKENS_SQL = f"""
+
+def tokens_sql(clean_sql: str) -> str:
+    """SQL for one row per headline word occurrence of the clean rows `clean_sql`."""
+    return f"""
 SELECT year, month, topic, unnest(regexp_extract_all(lower(title), '[а-яё]{{4,}}')) AS word
-FROM ({CLEAN_ROWS_SQL})
+FROM ({clean_sql})
 """
 
-_KEPT_SQL = f"""
+
+def kept_lemmas_sql(clean_sql: str) -> str:
+    """SQL for one row per kept lemma occurrence of the clean rows `clean_sql`."""
+    return f"""
 SELECT t.year, t.month, t.topic, t.word, coalesce(l.lemma, t.word) AS lemma
-FROM ({_TOKENS_SQL}) t LEFT JOIN lexicon l ON l.word = t.word
+FROM ({tokens_sql(clean_sql)}) t LEFT JOIN lexicon l ON l.word = t.word
 WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({_STOP_SQL})
 """
 
+
+_TOKENS_SQL = tokens_sql(CLEAN_ROWS_SQL)
+_KEPT_SQL = kept_lemmas_sql(CLEAN_ROWS_SQL)
+
 KEYWORDS_YEAR_SQL = f"SELECT year, lemma, count(*) AS freq FROM ({_KEPT_SQL}) GROUP BY year, lemma"
 
 KEYWORDS_MONTH_SQL = f"SELECT year, month, lemma, count(*) AS freq FROM ({_KEPT_SQL}) GROUP BY year, month, lemma"

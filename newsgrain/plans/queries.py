@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from newsgrain.operators import calendar, clean as cleaning, keywords as kw, volume
-from newsgrain.plans import jobs, publish
+from newsgrain.operators import calendar, clean as cleaning, feed as feeds, keywords as kw, volume
+from newsgrain.plans import incremental, jobs, publish
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
 from newsgrain.sources import catalog
@@ -329,6 +329,40 @@ def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_tables(spark, url, publish.EMBEDDED_DRIVER, "news")
 
 
+# ---------------------------------------------------------------- crawl deliveries
+
+
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl deliveries, columns checked."""
+    return require_columns(load(spark, data_dir, "article_feed"), feeds.FEED_COLUMNS, "article_feed")
+
+
+def feed_content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.content_dedup(feed(spark, data_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.delivery_lag(feeds.clean_feed(feed(spark, data_dir)))
+
+
+def feed_upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean table, merge the deliveries into it, return the merged table."""
+    layout = Layout(new_run_folder(spark, "upsert"))
+    jobs.clean_job(raw_articles(spark, data_dir), layout)
+    return incremental.upsert_job(spark, layout.clean, feed(spark, data_dir), f"{layout.root}/clean_merged")
+
+
+def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean table and partitioned monthly mart, merge deliveries, refresh touched months."""
+    layout = Layout(new_run_folder(spark, "refresh"))
+    jobs.clean_job(raw_articles(spark, data_dir), layout)
+    mart = layout.mart("monthly_total")
+    incremental.store_monthly_partitioned(jobs.read_clean(spark, layout), mart)
+    deliveries = feed(spark, data_dir)
+    merged = incremental.upsert_job(spark, layout.clean, deliveries, f"{layout.root}/clean_merged")
+    return incremental.refresh_monthly(spark, layout.clean, merged, deliveries, mart)
+
+
 # Plain-SQL statements of what the storage and publication queries return
 # (DuckDB dialect, input tables as views).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from newsgrain.operators import calendar, clean as cleaning, feed as feeds, keywords as kw, volume
+from newsgrain.operators import calendar, clean as cleaning, feed as feeds, keywords as kw, similarity, sketches, volume
 from newsgrain.plans import incremental, jobs, publish
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
@@ -363,6 +363,25 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_monthly(spark, layout.clean, merged, deliveries, mart)
 
 
+# ---------------------------------------------------------------- estimates and similarity
+
+
+def approx_distinct_lemmas_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_lemmas(clean_rows(spark, data_dir), lexicon(spark, data_dir))
+
+
+def approx_distinct_urls_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_urls(clean_rows(spark, data_dir))
+
+
+def approx_top_keywords_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_keywords(clean_rows(spark, data_dir), lexicon(spark, data_dir), 20)
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_titles(clean_rows(spark, data_dir))
+
+
 # Plain-SQL statements of what the storage and publication queries return
 # (DuckDB dialect, input tables as views).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from newsgrain.operators import calendar, clean as cleaning, feed as feeds, keywords as kw, similarity, sketches, volume
+from newsgrain.operators import calendar, clean as cleaning, feed as feeds, graph, keywords as kw, similarity, sketches, volume
 from newsgrain.plans import incremental, jobs, publish
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
@@ -382,6 +382,19 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_titles(clean_rows(spark, data_dir))
 
 
+# ---------------------------------------------------------------- keyword graphs
+
+
+def keyword_textrank_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, lex = clean_rows(spark, data_dir), lexicon(spark, data_dir)
+    return graph.keyword_textrank(kw.keywords_year(clean, lex), graph.cooccurrence_edges(clean, lex), 20)
+
+
+def keyword_components_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, lex = clean_rows(spark, data_dir), lexicon(spark, data_dir)
+    return graph.keyword_components(graph.cooccurrence_edges(clean, lex), 3)
+
+
 # Plain-SQL statements of what the storage and publication queries return
 # (DuckDB dialect, input tables as views).
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from newsgrain.operators import calendar, clean as cleaning, feed as feeds, graph, keywords as kw, similarity, sketches, volume
+from pyspark.ml import PipelineModel
+
+from newsgrain.operators import calendar, clean as cleaning, feed as feeds, graph, keywords as kw, learn, similarity, sketches, volume
 from newsgrain.plans import incremental, jobs, publish
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
@@ -395,6 +397,33 @@ def keyword_components_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.keyword_components(graph.cooccurrence_edges(clean, lex), 3)
 
 
+# ---------------------------------------------------------------- learning
+
+
+def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the rubric classifier on the training split, store it with its test accuracy,
+    and return the predictions for the test split."""
+    folder = new_run_folder(spark, "topic-classifier")
+    train, test = learn.holdout_split(clean_rows(spark, data_dir))
+    model = learn.fit_topic_classifier(train)
+    model.write().overwrite().save(f"{folder}/model")
+    predictions = learn.classify(PipelineModel.load(f"{folder}/model"), test)
+    write_table(learn.accuracy(predictions), f"{folder}/metrics")
+    return predictions
+
+
+def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.headline_topics(clean_rows(spark, data_dir), lexicon(spark, data_dir))
+
+
+def keyword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.lemma_embeddings(clean_rows(spark, data_dir), lexicon(spark, data_dir))
+
+
+def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.volume_forecast(_monthly(spark, data_dir))
+
+
 # Plain-SQL statements of what the storage and publication queries return
 # (DuckDB dialect, input tables as views).
 

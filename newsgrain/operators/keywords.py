@@ -13,7 +13,9 @@ its row count is proven small, and otherwise joined with a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from newsgrain.functions.text import title_tokens
 from newsgrain.operators.clean import CLEAN_ROWS_SQL
 from newsgrain.schemas import MIN_WORD_LENGTH, STOP_WORDS
+from newsgrain.session import ship_package
 from newsgrain.sources.tables import bounded_broadcast
 
 TOP_K = 20
@@ -69,6 +72,31 @@ def lemmatize(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).drop("_lemma", "_listed")
 
 
+def lemmatize_with_analyzer(words: DataFrame, analyzer_factory: Callable[[], Callable[[str], str | None]]
+                            ) -> DataFrame:
+    """Add lemma from a morphological analyser instead of a dictionary table.
+
+    `analyzer_factory` returns a function word -> lemma (for instance the
+    normal form of an analyser's first parse). It is called once per task, on
+    the executor, so a heavy analyser is built per worker and never shipped
+    from the driver. Only the distinct words are sent through Python, in Arrow
+    batches, and the result is joined back; a word's lemma depends on the word
+    alone, so this is exact. The UDF is marked non-deterministic so the
+    optimizer evaluates it once instead of duplicating it into filters.
+    """
+    ship_package(words.sparkSession)
+
+    @F.pandas_udf("string")
+    def normal_form(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        analyse = analyzer_factory()
+        for batch in batches:
+            yield batch.map(lambda w: None if w is None else analyse(w))
+
+    vocabulary = words.select("word").distinct()
+    lemmas = vocabulary.select("word", normal_form.asNondeterministic()(F.col("word")).alias("_lemma"))
+    return words.join(lemmas, "word", "left").withColumn("lemma", F.coalesce("_lemma", "word")).drop("_lemma")
+
+
 def keyword_counts(
     clean: DataFrame,
     lexicon: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsgrain.functions.text import fold_topic
 from newsgrain.operators.clean import CLEAN_ROWS_SQL
 from newsgrain.schemas import TRACKED_TOPICS
+from newsgrain.sources.tables import shared_root
 
 SEASONALITY_FROM_YEAR = 2020
 
@@ -34,6 +35,28 @@ def topic_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("year", "month", "topic").agg(_count())
 
 
+def stored_topic_counts(clean: DataFrame) -> DataFrame:
+    """topic_counts computed once and checkpointed to the shared folder.
+
+    The table has at most months x rubric spellings rows. Queries that need it
+    in several shapes (filtered to tracked rubrics, summed per month, ranked)
+    read the checkpoint instead of scanning the articles once per shape.
+    """
+    shared_root(clean.sparkSession)
+    return topic_counts(clean.select("year", "month", "topic")).checkpoint()
+
+
+def stored_monthly(clean: DataFrame) -> DataFrame:
+    """monthly_total computed once and checkpointed (at most 12 rows per year).
+
+    For questions that join the monthly series with itself or with a calendar
+    built from its range, so the articles are scanned once rather than once per
+    reference.
+    """
+    shared_root(clean.sparkSession)
+    return monthly_total(clean.select("year", "month")).checkpoint()
+
+
 def only_topics(df: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) -> DataFrame:
     """Rows whose topic equals one of `topics` exactly (case and spaces matter)."""
     return df.where(F.col("topic").isin(list(topics)))
@@ -81,12 +104,14 @@ def top_topics(clean: DataFrame, k: int = 5) -> DataFrame:
 def topic_monthly_dynamic(clean: DataFrame, k: int = 5) -> DataFrame:
     """Monthly counts of the k rubrics that are actually largest in the data.
 
-    The ranking needs one small aggregate over the whole table; its k names are
-    then joined back as a broadcast (k rows), so the monthly aggregate stays a
-    single partial/final aggregation.
+    The articles are aggregated once to (year, month, topic) counts; the k
+    leaders are ranked from that small table and joined back as a broadcast of
+    k rows.
     """
-    leaders = F.broadcast(top_topics(clean, k).select("topic"))
-    return topic_counts(clean.select("year", "month", "topic").join(leaders, "topic", "left_semi"))
+    counts = stored_topic_counts(clean)
+    totals = counts.groupBy("topic").agg(F.sum("articles").alias("total"))
+    leaders = F.broadcast(totals.orderBy(F.desc("total"), F.asc("topic")).limit(k).select("topic"))
+    return counts.join(leaders, "topic", "left_semi").select("year", "month", "topic", "articles")
 
 
 def topic_rank_by_year(clean: DataFrame) -> DataFrame:
@@ -105,16 +130,17 @@ def topic_seasonality(topic_monthly_df: DataFrame, from_year: int = SEASONALITY_
     )
 
 
-def topic_share(topic_monthly_df: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Each tracked rubric's share of everything published in its month."""
-    totals = monthly.select("year", "month", F.col("articles").alias("month_articles"))
-    return topic_monthly_df.join(totals, ["year", "month"]).select(
-        "year",
-        "month",
-        "topic",
-        "articles",
-        (F.col("articles") / F.col("month_articles")).alias("share"),
-    )
+def topic_share(clean: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) -> DataFrame:
+    """Each tracked rubric's share of everything published in its month.
+
+    One aggregation to (year, month, topic) counts; the month total is a window
+    sum over that month's rubric rows (at most the number of rubric spellings),
+    so the articles are scanned once.
+    """
+    counts = topic_counts(clean.select("year", "month", "topic"))
+    month_total = F.sum("articles").over(Window.partitionBy("year", "month"))
+    shares = counts.withColumn("share", F.col("articles") / month_total)
+    return only_topics(shares, topics).select("year", "month", "topic", "articles", "share")
 
 
 def topic_variants(clean: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) -> DataFrame:

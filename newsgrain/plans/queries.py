@@ -154,8 +154,7 @@ def topic_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = volume.topic_counts(clean_rows(spark, data_dir).select("year", "month", "topic"))
-    return volume.topic_share(volume.only_topics(counts), volume.monthly_from_topics(counts))
+    return volume.topic_share(clean_rows(spark, data_dir))
 
 
 def topic_variants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,15 +170,15 @@ def seasonal_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.monthly_yoy_change(_monthly(spark, data_dir))
+    return calendar.monthly_yoy_change(volume.stored_monthly(clean_rows(spark, data_dir)))
 
 
 def monthly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.monthly_moving_average(_monthly(spark, data_dir))
+    return calendar.monthly_moving_average(volume.stored_monthly(clean_rows(spark, data_dir)))
 
 
 def topic_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = volume.topic_counts(clean_rows(spark, data_dir).select("year", "month", "topic"))
+    counts = volume.stored_topic_counts(clean_rows(spark, data_dir))
     return calendar.topic_monthly_dense(
         volume.only_topics(counts), volume.monthly_from_topics(counts), TRACKED_TOPICS
     )

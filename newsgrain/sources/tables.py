@@ -9,8 +9,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a lookup table that may be copied to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Upper bound on rows of a lookup table that may be copied to every executor
+# (a word-form dictionary row takes about 160 bytes once broadcast, so this
+# keeps a broadcast under about 80 MB).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def table_path(folder: str, name: str) -> str:

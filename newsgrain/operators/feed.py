@@ -22,6 +22,7 @@ from newsgrain.operators.clean import (
     row_fingerprint,
 )
 from newsgrain.schemas import ARTICLE_COLUMNS, FEED_SCHEMA, RAW_COLUMNS
+from newsgrain.sources.tables import bounded_broadcast
 
 FEED_COLUMNS = tuple(FEED_SCHEMA.fieldNames())
 CLEAN_FEED_COLUMNS = ("seq", "fetched_at") + ARTICLE_COLUMNS
@@ -86,20 +87,26 @@ def delivery_lag(clean: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     )
 
 
+def _updated_urls(versions: DataFrame) -> DataFrame:
+    """The urls a feed updates, broadcast when provably small (one row per url)."""
+    return bounded_broadcast(versions.select("url"))
+
+
 def merge_feed(target: DataFrame, versions: DataFrame) -> DataFrame:
     """Upsert by url: a url with a current version keeps only that version; others stay.
 
     Target rows of updated urls are removed with an anti join on url (the
-    versions side is one row per url); new urls are inserted.
+    versions side is one row per url, broadcast when its count is within the
+    bound, so the clean table is not shuffled); new urls are inserted.
     """
     updated = versions.select(*ARTICLE_COLUMNS)
-    kept = target.join(versions.select("url"), "url", "left_anti").select(*ARTICLE_COLUMNS)
+    kept = target.join(_updated_urls(versions), "url", "left_anti").select(*ARTICLE_COLUMNS)
     return kept.unionByName(updated)
 
 
 def touched_months(target: DataFrame, versions: DataFrame) -> DataFrame:
     """(year, month) of every target row replaced and every version inserted."""
-    replaced = target.join(versions.select("url"), "url", "left_semi").select("year", "month")
+    replaced = target.join(_updated_urls(versions), "url", "left_semi").select("year", "month")
     return replaced.unionByName(versions.select("year", "month")).distinct()
 
 

@@ -38,14 +38,15 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
     unique = lexicon.where(F.col("word").isNotNull() & F.col("lemma").isNotNull()).groupBy("word").agg(
         F.min("lemma").alias("lemma")
     )
-    return bounded_broadcast(unique)
+    return bounded_broadcast(unique, bound_by=lexicon)
 
 
 def prepare_stop_words(stop_words: DataFrame | None) -> DataFrame | None:
     """A user stop table as distinct, non-null words (exact spelling kept)."""
     if stop_words is None:
         return None
-    return bounded_broadcast(stop_words.select("word").where(F.col("word").isNotNull()).distinct())
+    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+    return bounded_broadcast(words, bound_by=stop_words)
 
 
 def keep_lemma(lemma: Column, min_length: int = MIN_WORD_LENGTH, stop_words: Iterable[str] = STOP_WORDS) -> Column:

@@ -122,7 +122,7 @@ def yearly_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_preview(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
-    return _monthly(spark, data_dir).orderBy("year", "month").limit(n)
+    return publish.preview(_monthly(spark, data_dir), ["year", "month"], n)
 
 
 def sql_over_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,18 @@ def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     return read_table(spark, path).select(*columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Mark `df` for a broadcast join only when it provably holds at most `max_rows` rows.
 
-    The check counts at most max_rows + 1 rows. Beyond the bound the frame is
-    returned unchanged and the planner picks a shuffle join.
+    The check counts at most max_rows + 1 rows of `bound_by` (default `df`),
+    which must have at least as many rows as `df`; counting a cheap source
+    instead of a derived frame avoids computing the derivation twice. Beyond
+    the bound the frame is returned unchanged and the planner picks a shuffle
+    join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if bound_by is None else bound_by
+    if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -1,10 +1,17 @@
-"""Merging crawl deliveries into the clean table and refreshing the monthly mart in place.
+"""Merging crawl deliveries into the stored clean table and refreshing the monthly mart in place.
 
-The monthly mart is stored partitioned by (year, month). After a merge only
-the months whose rows changed are recomputed, and only their partitions are
-rewritten (dynamic partition overwrite); every other month keeps its stored
-file. A month that lost all its rows is rewritten with a zero count, which
-readers skip, because an overwrite cannot remove a partition it does not write.
+The clean table is partitioned by year and the monthly mart by (year, month).
+A merge first finds the months it touches (months of replaced rows and of
+inserted versions), rebuilds only the touched years of the clean table through
+a staging folder (a table cannot be overwritten while it is read), and swaps
+them in with dynamic partition overwrite. The monthly refresh then recounts
+only the touched months, reading only their years, and rewrites only their
+partitions. A month that lost all its rows is rewritten with a zero count,
+which readers skip, because an overwrite cannot remove a partition it does not
+write.
+
+Every step is an overwrite computed from the inputs, so rerunning a merge with
+the same deliveries, or resuming it after a stop, leaves the same tables.
 """
 
 from __future__ import annotations
@@ -15,19 +22,35 @@ from pyspark.sql import functions as F
 from newsgrain.operators import feed as feeds
 from newsgrain.operators import volume
 from newsgrain.schemas import ARTICLE_COLUMNS
-from newsgrain.sources.tables import read_stored, write_table
+from newsgrain.sources.tables import read_stored, shared_root, write_table
+
 
+def _dynamic_overwrite(df: DataFrame, path: str, partition_by) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
-def upsert_job(spark: SparkSession, target_path: str, feed: DataFrame, out_path: str) -> DataFrame:
-    """Merge the current versions of `feed` into the clean table at target_path; store at out_path.
 
-    The merged table is written beside the target (a table cannot be overwritten
-    while it is read) and partitioned by year like the clean table.
+def upsert_job(spark: SparkSession, clean_path: str, feed: DataFrame, staging_path: str,
+               touched_path: str) -> None:
+    """Merge the current versions of `feed` into the clean table at `clean_path`.
+
+    Only passing deliveries take part; each url with a current version keeps
+    exactly that version; other urls keep all their rows. The touched
+    (year, month) pairs are appended to `touched_path` before the clean table
+    changes, so a refresh after a stop at any point still sees the months that
+    lost rows (recounting a month that did not change is harmless).
     """
-    target = read_stored(spark, target_path, ARTICLE_COLUMNS)
-    versions = feeds.current_versions(feeds.clean_feed(feed))
-    write_table(feeds.merge_feed(target, versions), out_path, partition_by=["year"])
-    return read_stored(spark, out_path, ARTICLE_COLUMNS)
+    shared_root(spark)
+    target = read_stored(spark, clean_path, ARTICLE_COLUMNS)
+    versions = feeds.current_versions(feeds.clean_feed(feed)).checkpoint()
+    touched = feeds.touched_months(target, versions).checkpoint()
+    touched.write.mode("append").parquet(touched_path)
+    years = [r["year"] for r in touched.select("year").distinct().collect()]
+    if not years:
+        return
+    affected = target.where(F.col("year").isin(years))
+    merged = feeds.merge_feed(affected, versions)
+    write_table(merged, staging_path, partition_by=["year"])
+    _dynamic_overwrite(read_stored(spark, staging_path, ARTICLE_COLUMNS), clean_path, ["year"])
 
 
 def store_monthly_partitioned(clean: DataFrame, mart_path: str) -> None:
@@ -40,25 +63,20 @@ def read_monthly(spark: SparkSession, mart_path: str) -> DataFrame:
     return read_stored(spark, mart_path, ["year", "month", "articles"]).where(F.col("articles") > 0)
 
 
-def refresh_monthly(spark: SparkSession, target_path: str, merged: DataFrame, feed: DataFrame,
-                    mart_path: str) -> DataFrame:
-    """Recompute and rewrite only the months a merge touched; return the refreshed mart.
+def refresh_monthly(spark: SparkSession, clean_path: str, touched_path: str, mart_path: str) -> DataFrame:
+    """Recount the touched months from the merged clean table and rewrite only their partitions.
 
-    Touched months are the months of replaced target rows and of inserted
-    versions. They are at most one row per calendar month, so they are joined
-    as a broadcast, and the merged table's month filter prunes its scan.
+    Touched months are at most one row per calendar month, so they are joined
+    as a broadcast; their years are also applied as a filter, which prunes the
+    clean table's year partitions.
     """
-    target = read_stored(spark, target_path, ARTICLE_COLUMNS)
-    versions = feeds.current_versions(feeds.clean_feed(feed))
-    touched = F.broadcast(feeds.touched_months(target, versions))
-    recounted = volume.monthly_total(merged.join(touched, ["year", "month"], "left_semi"))
-    refreshed = touched.join(recounted, ["year", "month"], "left").select(
+    touched = spark.read.parquet(touched_path).select("year", "month").distinct()
+    years = [r["year"] for r in touched.select("year").distinct().collect()]
+    merged = read_stored(spark, clean_path, ARTICLE_COLUMNS).where(F.col("year").isin(years))
+    months = F.broadcast(touched)
+    recounted = volume.monthly_total(merged.join(months, ["year", "month"], "left_semi"))
+    refreshed = months.join(recounted, ["year", "month"], "left").select(
         "year", "month", F.coalesce(F.col("articles"), F.lit(0)).cast("bigint").alias("articles")
     )
-    (
-        refreshed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(mart_path)
-    )
+    _dynamic_overwrite(refreshed, mart_path, ["year", "month"])
     return read_monthly(spark, mart_path)

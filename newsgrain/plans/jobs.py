@@ -7,6 +7,8 @@ live is the caller's choice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from newsgrain.plans.layout import Layout
 from newsgrain.schemas import ARTICLE_COLUMNS, MART_MEASURES, MART_SCHEMAS, RAW_COLUMNS
 from newsgrain.sources.tables import read_stored, require_columns, write_table
 
+log = logging.getLogger(__name__)
+
 
 def clean_job(raw: DataFrame, layout: Layout) -> dict[str, int]:
     """Clean the raw archive into `layout.clean` and quarantine drops in `layout.quarantine`.
@@ -34,11 +38,13 @@ def clean_job(raw: DataFrame, layout: Layout) -> dict[str, int]:
     write_table(clean, layout.clean, partition_by=["year"])
     rejected = Observation("rejected_rows")
     write_table(cleaning.rejected_rows(raw).observe(rejected, F.count(F.lit(1)).alias("rows")), layout.quarantine)
-    return {
+    counts = {
         "raw_rows": int(seen.get["rows"]),
         "clean_rows": int(kept.get["rows"]),
         "rejected_rows": int(rejected.get["rows"]),
     }
+    log.info("cleaned %(raw_rows)d raw records: %(clean_rows)d kept, %(rejected_rows)d quarantined", counts)
+    return counts
 
 
 def read_clean(spark: SparkSession, layout: Layout) -> DataFrame:

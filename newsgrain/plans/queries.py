@@ -74,9 +74,9 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quarantine table and return it."""
+    """Run the cleaning job (clean table and quarantine beside it); return the quarantine."""
     layout = Layout(new_run_folder(spark, "quarantine"))
-    write_table(cleaning.rejected_rows(raw_articles(spark, data_dir)), layout.quarantine)
+    jobs.clean_job(raw_articles(spark, data_dir), layout)
     return spark.read.parquet(layout.quarantine)
 
 
@@ -293,13 +293,12 @@ def export_marts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the relational targets twice (the second call changes nothing); report columns.
-
-    The column types come from the mart definitions; the data folder is not read.
-    """
+    """Build the marts, create their relational targets twice (the second call changes
+    nothing), and report the targets' columns."""
+    layout = stored_marts(spark, data_dir, "jdbc-targets")
     url = _private_database()
-    publish.create_jdbc_targets(spark, url, publish.EMBEDDED_DRIVER).collect()
-    return publish.create_jdbc_targets(spark, url, publish.EMBEDDED_DRIVER)
+    publish.create_jdbc_targets(spark, layout, url, publish.EMBEDDED_DRIVER).collect()
+    return publish.create_jdbc_targets(spark, layout, url, publish.EMBEDDED_DRIVER)
 
 
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,10 +346,12 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean table, merge the deliveries into it, return the merged table."""
+    """Store the clean table, merge the deliveries into it in place, return the merged table."""
     layout = Layout(new_run_folder(spark, "upsert"))
     jobs.clean_job(raw_articles(spark, data_dir), layout)
-    return incremental.upsert_job(spark, layout.clean, feed(spark, data_dir), f"{layout.root}/clean_merged")
+    incremental.upsert_job(spark, layout.clean, feed(spark, data_dir), f"{layout.root}/staging",
+                           f"{layout.root}/touched")
+    return jobs.read_clean(spark, layout)
 
 
 def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +360,9 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.clean_job(raw_articles(spark, data_dir), layout)
     mart = layout.mart("monthly_total")
     incremental.store_monthly_partitioned(jobs.read_clean(spark, layout), mart)
-    deliveries = feed(spark, data_dir)
-    merged = incremental.upsert_job(spark, layout.clean, deliveries, f"{layout.root}/clean_merged")
-    return incremental.refresh_monthly(spark, layout.clean, merged, deliveries, mart)
+    touched = f"{layout.root}/touched"
+    incremental.upsert_job(spark, layout.clean, feed(spark, data_dir), f"{layout.root}/staging", touched)
+    return incremental.refresh_monthly(spark, layout.clean, touched, mart)
 
 
 # ---------------------------------------------------------------- estimates and similarity

@@ -206,6 +206,32 @@ def keyword_trends(keywords: DataFrame) -> DataFrame:
     return joined.select("year", "lemma", "freq", "prev_freq", (F.col("freq") - F.col("prev_freq")).alias("delta"))
 
 
+def keyword_bursts(keywords_month: DataFrame, lookback: int = 3, ratio: float = 3.0,
+                   min_freq: int = 5) -> DataFrame:
+    """Months in which a lemma's frequency jumps far above its recent level.
+
+    baseline is the mean frequency over the `lookback` calendar months before
+    (absent months count as 0). A month is a burst when freq >= min_freq and
+    freq >= ratio * (baseline + 1); the +1 keeps a lemma that was absent from
+    needing only one occurrence. Each (year, month, lemma) row contributes to
+    the baselines of the months after it through one explode and one
+    aggregation, so no lemma's series is gathered in one task.
+    Columns: year, month, lemma, freq, baseline.
+    """
+    idx = F.col("year") * 12 + F.col("month") - 1
+    later = keywords_month.select(
+        "lemma", F.explode(F.sequence(idx + 1, idx + lookback)).alias("target"), "freq"
+    )
+    baselines = later.groupBy("lemma", "target").agg((F.sum("freq") / lookback).alias("baseline"))
+    current = keywords_month.where(F.col("freq") >= min_freq).withColumn("target", idx)
+    joined = current.join(baselines, ["lemma", "target"], "left").withColumn(
+        "baseline", F.coalesce(F.col("baseline"), F.lit(0.0))
+    )
+    return joined.where(F.col("freq") >= F.lit(ratio) * (F.col("baseline") + 1)).select(
+        "year", "month", "lemma", "freq", "baseline"
+    )
+
+
 def title_vocabulary(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct headline words with lemma, whether listed, and occurrences."""
     counts = word_counts(clean, ()).withColumnRenamed("n", "occurrences")
@@ -298,6 +324,20 @@ SELECT a.year, a.lemma, a.freq, coalesce(b.freq, 0) AS prev_freq, a.freq - coale
 FROM k a LEFT JOIN k b ON b.year = a.year - 1 AND b.lemma = a.lemma
 """
 
+KEYWORD_BURSTS_MONTH_SQL = f"""
+WITH k AS ({KEYWORDS_MONTH_SQL}),
+b AS (
+  SELECT cur.year, cur.month, cur.lemma, cur.freq,
+         coalesce(sum(prev.freq), 0) / 3.0 AS baseline
+  FROM k cur LEFT JOIN k prev
+    ON prev.lemma = cur.lemma
+   AND (cur.year * 12 + cur.month) - (prev.year * 12 + prev.month) BETWEEN 1 AND 3
+  WHERE cur.freq >= 5
+  GROUP BY cur.year, cur.month, cur.lemma, cur.freq
+)
+SELECT * FROM b WHERE freq >= 3.0 * (baseline + 1)
+"""
+
 TITLE_VOCABULARY_LEMMAS_SQL = f"""
 SELECT t.word, coalesce(l.lemma, t.word) AS lemma, l.word IS NOT NULL AS listed, t.occurrences
 FROM (SELECT word, count(*) AS occurrences FROM ({_TOKENS_SQL}) GROUP BY word) t

@@ -143,6 +143,21 @@ def topic_share(clean: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) -> Dat
     return only_topics(shares, topics).select("year", "month", "topic", "articles", "share")
 
 
+TAG_SEPARATOR = ", "
+
+
+def tag_monthly(clean: DataFrame, separator: str = TAG_SEPARATOR) -> DataFrame:
+    """Articles per (year, month, tag): tags are the distinct names in the tags string.
+
+    The tags column joins zero or more tag names with ", "; each name counts
+    once per record, records without tags count nowhere, repeats of a record
+    each count.
+    """
+    tags = F.array_distinct(F.split(F.col("tags"), separator, -1))
+    exploded = clean.select("year", "month", F.explode(tags).alias("tag")).where(F.col("tag") != "")
+    return exploded.groupBy("year", "month", "tag").agg(_count())
+
+
 def topic_variants(clean: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) -> DataFrame:
     """Rubric spellings that miss a tracked name only by case or white space.
 
@@ -219,6 +234,13 @@ _FOLD = (
     "\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' ')"
 )
 
+TAG_MONTHLY_SQL = f"""
+SELECT year, month, tag, count(*) AS articles
+FROM (SELECT year, month, unnest(list_distinct(string_split(tags, ', '))) AS tag FROM ({CLEAN_ROWS_SQL}))
+WHERE tag <> ''
+GROUP BY year, month, tag
+"""
+
 TOPIC_VARIANTS_AUDIT_SQL = f"""
 WITH tracked AS (SELECT unnest([{_TRACKED_SQL}]) AS tracked_topic),
 counts AS (SELECT topic, count(*) AS articles FROM ({CLEAN_ROWS_SQL}) GROUP BY topic)

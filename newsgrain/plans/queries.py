@@ -161,6 +161,10 @@ def topic_variants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.topic_variants(clean_rows(spark, data_dir))
 
 
+def tag_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.tag_monthly(clean_rows(spark, data_dir))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.coverage_gaps(_monthly(spark, data_dir))
 
@@ -236,6 +240,11 @@ def top_keywords_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.top_keywords_per_topic(counts, TRACKED_TOPICS, 10)
 
 
+def keyword_bursts_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    months = kw.keyword_counts(clean_rows(spark, data_dir), lexicon(spark, data_dir), ("year", "month"))
+    return kw.keyword_bursts(months)
+
+
 def title_vocabulary_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.title_vocabulary(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 

@@ -144,3 +144,24 @@ def test_analyser_lemmatizer_equals_dictionary_join(articles, lexicon):
     by_analyser.collect()
     plan = by_analyser._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_keyword_bursts_rule(spark):
+    # Made-up monthly frequencies: a steady lemma that spikes, a new lemma, a small one.
+    rows = [(2021, 1, "нефть", 1), (2021, 2, "нефть", 1), (2021, 3, "нефть", 1), (2021, 4, "нефть", 12),
+            (2021, 12, "вакцина", 5), (2022, 1, "вакцина", 4), (2021, 6, "мало", 4)]
+    months = spark.createDataFrame(rows, "year int, month int, lemma string, freq bigint")
+    got = rows_of_df(keywords.keyword_bursts(months))
+    assert got == [(2021, 4, "нефть", 12, 1.0), (2021, 12, "вакцина", 5, 0.0)]
+
+
+def rows_of_df(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: (t[0], t[1], t[2]))
+
+
+def test_tags_count_once_per_record(spark):
+    # Made-up tag strings: a repeated tag, no tags, and a record exported twice.
+    rows = [(2021, 1, "Наука, Футбол"), (2021, 1, "Наука, Наука"), (2021, 1, None), (2021, 1, "Наука, Футбол")]
+    clean = spark.createDataFrame(rows, "year int, month int, tags string")
+    got = sorted(tuple(r) for r in volume.tag_monthly(clean).collect())
+    assert got == [(2021, 1, "Наука", 3), (2021, 1, "Футбол", 2)]

@@ -324,6 +324,17 @@ SELECT a.year, a.lemma, a.freq, coalesce(b.freq, 0) AS prev_freq, a.freq - coale
 FROM k a LEFT JOIN k b ON b.year = a.year - 1 AND b.lemma = a.lemma
 """
 
+KEYWORD_ARTICLE_FREQUENCY_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS rid FROM ({CLEAN_ROWS_SQL})),
+occ AS (
+  SELECT t.rid, t.year, coalesce(l.lemma, t.word) AS lemma
+  FROM (SELECT rid, year, unnest(regexp_extract_all(lower(title), '[а-яё]{{4,}}')) AS word FROM numbered) t
+  LEFT JOIN lexicon l ON l.word = t.word
+  WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({_STOP_SQL})
+)
+SELECT year, lemma, count(DISTINCT rid) AS articles, count(*) AS freq FROM occ GROUP BY year, lemma
+"""
+
 KEYWORD_BURSTS_MONTH_SQL = f"""
 WITH k AS ({KEYWORDS_MONTH_SQL}),
 b AS (

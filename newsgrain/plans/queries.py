@@ -39,10 +39,12 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-form dictionary (word, lemma)."""
     return load(spark, data_dir, "lexicon")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user's extra stop words (word)."""
     return load(spark, data_dir, "stop_words")
 
 
@@ -52,10 +54,12 @@ def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """monthly_total computed from the raw export (not stored)."""
     return volume.monthly_total(clean_rows(spark, data_dir))
 
 
 def _topic_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """topic_monthly computed from the raw export (not stored)."""
     return volume.topic_monthly(clean_rows(spark, data_dir))
 
 
@@ -70,6 +74,7 @@ def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records and records kept by cleaning, in one pass."""
     return cleaning.row_count_audit(raw_articles(spark, data_dir))
 
 
@@ -81,10 +86,12 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urls exported more than once, with copies and differing versions."""
     return cleaning.duplicate_audit(raw_articles(spark, data_dir))
 
 
 def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles with exact repeated records collapsed."""
     return cleaning.distinct_articles(clean_rows(spark, data_dir))
 
 
@@ -99,12 +106,14 @@ def monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tracked-rubric monthly mart and return it as stored."""
     layout = Layout(new_run_folder(spark, "topic-monthly"))
     write_table(_topic_monthly(spark, data_dir), layout.mart("topic_monthly"))
     return jobs.read_mart(spark, layout, "topic_monthly")
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seasonality mart (years 2020 on) and return it as stored."""
     layout = Layout(new_run_folder(spark, "seasonality"))
     write_table(volume.seasonality(_monthly(spark, data_dir)), layout.mart("seasonality"))
     return jobs.read_mart(spark, layout, "seasonality")
@@ -118,10 +127,12 @@ def volume_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per year, rolled up from the monthly mart."""
     return volume.yearly_total(_monthly(spark, data_dir))
 
 
 def mart_preview(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
+    """The first n rows of the monthly mart in (year, month) order."""
     return publish.preview(_monthly(spark, data_dir), ["year", "month"], n)
 
 
@@ -134,54 +145,67 @@ def sql_over_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per publication day."""
     return volume.daily_volume(clean_rows(spark, data_dir))
 
 
 def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rubric spellings with most clean articles."""
     return volume.top_topics(clean_rows(spark, data_dir))
 
 
 def topic_monthly_dynamic_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of the five rubrics actually largest in the data."""
     return volume.topic_monthly_dynamic(clean_rows(spark, data_dir), 5)
 
 
 def topic_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rubric ranked by articles within each year."""
     return volume.topic_rank_by_year(clean_rows(spark, data_dir))
 
 
 def topic_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked rubric, mean articles per calendar month from 2020 on."""
     return volume.topic_seasonality(_topic_monthly(spark, data_dir))
 
 
 def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked rubric's share of all articles of its month."""
     return volume.topic_share(clean_rows(spark, data_dir))
 
 
 def topic_variants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rubric spellings that miss a tracked name only by case or white space."""
     return volume.topic_variants(clean_rows(spark, data_dir))
 
 
 def tag_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per month and tag."""
     return volume.tag_monthly(clean_rows(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of 2019-2023 flagged missing, sparse or ok."""
     return calendar.coverage_gaps(_monthly(spark, data_dir))
 
 
 def seasonal_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quietest and the busiest calendar month of the seasonality profile."""
     return calendar.seasonal_extremes(volume.seasonality(_monthly(spark, data_dir)))
 
 
 def monthly_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month against the same month a year earlier."""
     return calendar.monthly_yoy_change(volume.stored_monthly(clean_rows(spark, data_dir)))
 
 
 def monthly_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly series with a three-month moving average."""
     return calendar.monthly_moving_average(volume.stored_monthly(clean_rows(spark, data_dir)))
 
 
 def topic_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly panel of the tracked rubrics with explicit zeros."""
     counts = volume.stored_topic_counts(clean_rows(spark, data_dir))
     return calendar.topic_monthly_dense(
         volume.only_topics(counts), volume.monthly_from_topics(counts), TRACKED_TOPICS
@@ -199,57 +223,70 @@ def keywords_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_keywords_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent headline lemmas of each year, numbered."""
     return kw.top_keywords_per_year(keywords(spark, data_dir), 20)
 
 
 def top_keywords_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent headline lemmas of 2022."""
     return kw.top_keywords_in_year(keywords(spark, data_dir), 2022, 10)
 
 
 def keywords_custom_stoplist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword mart with the user's stop words also removed."""
     return kw.keywords_year(clean_rows(spark, data_dir), lexicon(spark, data_dir), stop_words(spark, data_dir))
 
 
 def keywords_topic_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword frequencies per year and rubric."""
     counts = kw.keyword_counts(clean_rows(spark, data_dir), lexicon(spark, data_dir), ("year", "topic"))
     return counts.select("year", "topic", "lemma", "freq")
 
 
 def keywords_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword frequencies per month."""
     return kw.keyword_counts(clean_rows(spark, data_dir), lexicon(spark, data_dir), ("year", "month"))
 
 
 def keyword_article_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and lemma: records whose headline yields it, and its occurrences."""
     return kw.keyword_article_frequency(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
 def emerging_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's 20 most frequent lemmas that were absent the year before."""
     return kw.emerging_keywords(keywords(spark, data_dir), 20)
 
 
 def keyword_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lemma's share of its year's kept occurrences."""
     return kw.keyword_share(keywords(spark, data_dir))
 
 
 def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of every lemma's frequency."""
     return kw.keyword_trends(keywords(spark, data_dir))
 
 
 def top_keywords_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading lemmas of each tracked rubric in each year."""
     counts = kw.keyword_counts(clean_rows(spark, data_dir), lexicon(spark, data_dir), ("year", "topic"))
     return kw.top_keywords_per_topic(counts, TRACKED_TOPICS, 10)
 
 
 def keyword_bursts_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a lemma's frequency jumps far above its recent level."""
     months = kw.keyword_counts(clean_rows(spark, data_dir), lexicon(spark, data_dir), ("year", "month"))
     return kw.keyword_bursts(months)
 
 
 def title_vocabulary_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct headline vocabulary with lemma, dictionary membership and occurrences."""
     return kw.title_vocabulary(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline words the dictionary lacks, per year with occurrences."""
     return kw.unknown_words(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
@@ -267,6 +304,7 @@ def stored_marts(spark: SparkSession, data_dir: str, label: str = "marts") -> La
 
 
 def _private_database() -> str:
+    """A fresh in-process embedded database url."""
     return publish.embedded_database_url(f"newsgrain_{uuid.uuid4().hex[:12]}")
 
 
@@ -280,12 +318,14 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five export columns written as one headerless CSV file and read back by position."""
     folder = new_run_folder(spark, "csv-roundtrip")
     cols = raw_articles(spark, data_dir).select("url", "title", "topic", "tags", "date")
     return csv_roundtrip(cols, folder)
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four marts, export each as one headerless CSV file, read them back."""
     return publish.export_marts_csv(spark, stored_marts(spark, data_dir, "csv-export"))
 
 
@@ -297,6 +337,7 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four marts and replace their relational copies in a private database."""
     layout = stored_marts(spark, data_dir, "jdbc-export")
     return publish.export_marts_jdbc(spark, layout, _private_database(), publish.EMBEDDED_DRIVER)
 
@@ -325,6 +366,7 @@ def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, register them as external tables in namespace news, run the checks."""
     layout = stored_marts(spark, data_dir, "catalog")
     return publish.catalog_publish(spark, layout, "news", relocate=True)
 
@@ -347,10 +389,12 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries of identical content collapsed, with first delivery and count."""
     return feeds.content_dedup(feed(spark, data_dir))
 
 
 def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication month: passing deliveries, late ones and the largest lag."""
     return feeds.delivery_lag(feeds.clean_feed(feed(spark, data_dir)))
 
 
@@ -378,18 +422,22 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_lemmas_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct kept lemmas per year (HyperLogLog)."""
     return sketches.approx_distinct_lemmas(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
 def approx_distinct_urls_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct urls per month (HyperLogLog)."""
     return sketches.approx_distinct_urls(clean_rows(spark, data_dir))
 
 
 def approx_top_keywords_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's 20 leading lemmas from a frequent-items sketch."""
     return sketches.approx_top_keywords(clean_rows(spark, data_dir), lexicon(spark, data_dir), 20)
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of urls whose headline word sets have Jaccard similarity of at least 0.8."""
     return similarity.near_duplicate_titles(clean_rows(spark, data_dir))
 
 
@@ -397,11 +445,13 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_textrank_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's 20 most central lemmas of the headline co-occurrence graph."""
     clean, lex = clean_rows(spark, data_dir), lexicon(spark, data_dir)
     return graph.keyword_textrank(kw.keywords_year(clean, lex), graph.cooccurrence_edges(clean, lex), 20)
 
 
 def keyword_components_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of lemmas joined by co-occurrence edges of weight 3 or more."""
     clean, lex = clean_rows(spark, data_dir), lexicon(spark, data_dir)
     return graph.keyword_components(graph.cooccurrence_edges(clean, lex), 3)
 
@@ -422,14 +472,17 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, LDA themes of headline lemmas with their top terms."""
     return learn.headline_topics(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
 def keyword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word2Vec vectors of frequent headline lemmas."""
     return learn.lemma_embeddings(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly article counts forecast for the twelve months after the archive ends."""
     return learn.volume_forecast(_monthly(spark, data_dir))
 
 
@@ -445,6 +498,7 @@ _MART_SQL = {
 
 
 def _summary_sql(label: str, names) -> str:
+    """SQL of (label, rows, measure_sum) over the marts' SQL statements."""
     return "\nUNION ALL\n".join(
         f"SELECT '{n}' AS {label}, count(*) AS rows, CAST(coalesce(sum({m}), 0) AS DOUBLE) AS measure_sum "
         f"FROM ({sql})"

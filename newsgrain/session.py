@@ -37,11 +37,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Python functions that run on executors (pandas UDFs, stateful streaming
     functions) are pickled by reference to their module, so the workers need
-    the package. This zips the installed package and adds it with addPyFile,
-    as spark-submit --py-files would.
+    the package. In a local session this zips the package and adds it with
+    addPyFile. On a cluster the package must already reach the executors
+    (spark-submit --py-files newsgrain.zip, or installed in their environment),
+    so nothing is written to a machine-local folder there.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)

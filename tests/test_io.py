@@ -139,3 +139,13 @@ def test_feed_merge_is_rerunnable_and_refresh_equals_recount(spark, data_root, t
     assert rows_of(jobs.read_clean(spark, layout).collect()) == once
     refreshed = incremental.refresh_monthly(spark, layout.clean, touched, mart).collect()
     assert rows_of(refreshed) == rows_of(volume.monthly_total(jobs.read_clean(spark, layout)).collect())
+
+
+def test_reader_fails_when_files_disagree_on_header_order(spark, tmp_path):
+    # Two made-up export files whose headers list the columns in different orders.
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "a.csv").write_text("url,title,text,topic,tags,date\nu1,T1,x,Мир,,2020-01-01\n", encoding="utf-8")
+    (folder / "b.csv").write_text("title,url,text,topic,tags,date\nT2,u2,x,Мир,,2020-01-02\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_articles_csv(spark, str(folder)).collect()

@@ -149,3 +149,16 @@ def test_reader_fails_when_files_disagree_on_header_order(spark, tmp_path):
     (folder / "b.csv").write_text("title,url,text,topic,tags,date\nT2,u2,x,Мир,,2020-01-02\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_articles_csv(spark, str(folder)).collect()
+
+
+def test_command_line_runs_the_pipeline(spark, data_root, tmp_path, capsys):
+    from newsgrain.__main__ import main
+
+    raw = load(spark, f"{data_root}/sf0.001", "articles_raw")
+    write_export(raw, str(tmp_path / "export"), 2)
+    root = tmp_path / "out"
+    main(["--source", str(tmp_path / "export"), "--root", str(root),
+          "--lexicon", f"{data_root}/sf0.001/lexicon.parquet", "--database", f"cli_{uuid.uuid4().hex[:6]}"])
+    printed = capsys.readouterr().out
+    assert "keywords_year" in printed and "clean" in printed
+    assert len(list((root / "csv_monthly_total").glob("part-*"))) == 1

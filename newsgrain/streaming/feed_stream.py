@@ -59,11 +59,28 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query on `checkpoint`.
+
+    state_partitions sets how many partitions the query's shuffles and state
+    store use; Spark records it in a new checkpoint and keeps it on restart, so
+    size it for the expected state when a query is first started (default: the
+    session's spark.sql.shuffle.partitions). The query copies the session's
+    settings when it starts, so the setting is restored right after.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if spark is None or not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -71,7 +88,7 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_clean_feed(spark: SparkSession, source: str, clean_out: str, quarantine_out: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Clean deliveries as they arrive: passing ones to `clean_out`, failing ones to `quarantine_out`.
 
     A seq delivered twice is kept once (dedup within the watermark on
@@ -95,7 +112,7 @@ def start_clean_feed(spark: SparkSession, source: str, clean_out: str, quarantin
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
         batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now, spark, state_partitions)
 
 
 def read_clean_feed(spark: SparkSession, clean_out: str) -> DataFrame:
@@ -164,17 +181,18 @@ def _overwrite_each_batch(path: str):
 
 
 def start_monthly_total(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep (year, month, articles) current: distinct urls by the month of their current version."""
     changes = _version_changes(_clean_stream(spark, source, max_files_per_trigger), [_YEAR, _MONTH])
     counts = changes.groupBy("year", "month").agg(F.sum("sign").cast("bigint").alias("articles"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def start_topic_monthly(spark: SparkSession, source: str, out: str, checkpoint: str,
                         topics: Sequence[str] = TRACKED_TOPICS, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep tracked-rubric monthly counts current; a topic correction moves the url."""
     changes = _version_changes(_clean_stream(spark, source, max_files_per_trigger), [_YEAR, _MONTH, _TOPIC])
     counts = (
@@ -183,11 +201,12 @@ def start_topic_monthly(spark: SparkSession, source: str, out: str, checkpoint:
         .agg(F.sum("sign").cast("bigint").alias("articles"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def start_keywords_year(spark: SparkSession, source: str, lexicon: DataFrame, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep yearly keyword frequencies over each url's latest headline current.
 
     A superseded headline's words are retracted. Words meet the dictionary in
@@ -205,7 +224,7 @@ def start_keywords_year(spark: SparkSession, source: str, lexicon: DataFrame, ou
         .agg(F.sum("sign").cast("bigint").alias("freq"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def read_counts(spark: SparkSession, out: str, columns: Sequence[str], measure: str) -> DataFrame:

@@ -25,9 +25,12 @@ log = logging.getLogger(__name__)
 def clean_job(raw: DataFrame, layout: Layout) -> dict[str, int]:
     """Clean the raw archive into `layout.clean` and quarantine drops in `layout.quarantine`.
 
-    The clean table is partitioned by year so that year filters prune files.
-    Raw and clean counts are observed while the clean table is written, so the
-    counts cost no extra pass; the quarantine write reads no article bodies.
+    The clean table is partitioned by year so that year filters prune files,
+    and each task sorts its rows by date before writing (a local sort, no
+    shuffle), so Parquet row-group statistics on date are narrow and date or
+    month filters skip row groups. Raw and clean counts are observed while the
+    clean table is written, so the counts cost no extra pass; the quarantine
+    write reads no article bodies.
     Returns {"raw_rows", "clean_rows", "rejected_rows"}.
     """
     raw = require_columns(raw, RAW_COLUMNS, "archive export")
@@ -35,7 +38,7 @@ def clean_job(raw: DataFrame, layout: Layout) -> dict[str, int]:
     kept = Observation("clean_rows")
     counted_raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
     clean = cleaning.clean_articles(counted_raw).observe(kept, F.count(F.lit(1)).alias("rows"))
-    write_table(clean, layout.clean, partition_by=["year"])
+    write_table(clean.sortWithinPartitions("year", "date"), layout.clean, partition_by=["year"])
     rejected = Observation("rejected_rows")
     write_table(cleaning.rejected_rows(raw).observe(rejected, F.count(F.lit(1)).alias("rows")), layout.quarantine)
     counts = {

@@ -9,14 +9,16 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsgrain.operators import calendar, clean as cleaning, feed as feeds, graph, keywords as kw, learn, similarity, sketches, volume
+from newsgrain.operators import calendar, graph, learn, similarity, sketches, volume
+from newsgrain.operators import clean as cleaning
+from newsgrain.operators import feed as feeds
+from newsgrain.operators import keywords as kw
 from newsgrain.plans import incremental, jobs, publish
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS

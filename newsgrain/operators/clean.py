@@ -28,6 +28,11 @@ def keep_condition(first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:
     return F.col("title").isNotNull() & F.col("topic").isNotNull() & parsed_date(first, last).isNotNull()
 
 
+def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
+    """Add the grouping columns year and month (1-12) of a DATE column."""
+    return df.withColumns({"year": F.year(date), "month": F.month(date)})
+
+
 def clean_articles(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR,
                    leading: Sequence[str] = ()) -> DataFrame:
     """Typed clean articles: url, title, text, topic, tags, date, year, month.
@@ -40,8 +45,7 @@ def clean_articles(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEA
     kept = typed.where(
         F.col("title").isNotNull() & F.col("topic").isNotNull() & in_years(F.col("date"), first, last)
     )
-    out = kept.withColumns({"year": F.year("date"), "month": F.month("date")})
-    return out.select(*leading, *ARTICLE_COLUMNS)
+    return with_calendar(kept).select(*leading, *ARTICLE_COLUMNS)
 
 
 def rejection_reason(first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:

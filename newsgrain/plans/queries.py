@@ -140,7 +140,7 @@ def mart_preview(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
 
 def sql_over_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the clean articles as view `news` and answer the monthly question in SQL."""
-    clean_rows(spark, data_dir).createOrReplaceTempView("news")
+    catalog.register_views({"news": clean_rows(spark, data_dir)})
     return spark.sql(
         "SELECT year, month, COUNT(*) AS articles FROM news GROUP BY year, month ORDER BY year, month"
     )

@@ -41,6 +41,16 @@ def feed_rejections(feed: DataFrame) -> DataFrame:
     return feed.select("seq", rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Failing deliveries per delivery day and reason (each seq once), to watch crawler quality."""
+    failing = feed.select("seq", F.to_date("fetched_at").alias("fetch_date"), rejection_reason().alias("reason"))
+    return (
+        failing.where(F.col("reason").isNotNull())
+        .groupBy("fetch_date", "reason")
+        .agg(F.count_distinct("seq").alias("deliveries"))
+    )
+
+
 def distinct_deliveries(clean: DataFrame) -> DataFrame:
     """One row per seq (repeated deliveries of a seq are identical)."""
     return clean.dropDuplicates(["seq"])
@@ -138,6 +148,22 @@ FROM (
 GROUP BY year, month
 """
 
+FEED_QUARANTINE_SUMMARY_SQL = """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, reason, count(DISTINCT seq) AS deliveries
+FROM (
+  SELECT seq, fetched_at,
+         CASE WHEN title IS NULL THEN 'null_title'
+              WHEN topic IS NULL THEN 'null_topic'
+              WHEN d IS NULL THEN 'bad_date'
+              WHEN d NOT BETWEEN DATE '2019-01-01' AND DATE '2023-12-31' THEN 'out_of_window' END AS reason
+  FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d
+        FROM article_feed)
+)
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
 FEED_UPSERT_ARTICLES_SQL = f"""
 WITH cur AS ({CURRENT_VERSIONS_SQL})
 SELECT url, title, text, topic, tags, date, year, month

@@ -400,6 +400,11 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.delivery_lag(feeds.clean_feed(feed(spark, data_dir)))
 
 
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing crawl deliveries per delivery day and reason."""
+    return feeds.quarantine_summary(feed(spark, data_dir))
+
+
 def feed_upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table, merge the deliveries into it in place, return the merged table."""
     layout = Layout(new_run_folder(spark, "upsert"))

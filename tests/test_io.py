@@ -162,3 +162,14 @@ def test_command_line_runs_the_pipeline(spark, data_root, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "keywords_year" in printed and "clean" in printed
     assert len(list((root / "csv_monthly_total").glob("part-*"))) == 1
+
+
+def test_reader_accepts_crlf_record_endings(spark, tmp_path):
+    # A made-up export written with Windows line endings, one body holding a bare \n.
+    text = ('url,title,text,topic,tags,date\r\n'
+            'u1,Т1,"a\nb",Мир,,2020-01-01\r\n'
+            'u2,Т2,x,Спорт,"Наука, Футбол",2021-02-03\r\n')
+    (tmp_path / "crlf.csv").write_bytes(text.encode("utf-8"))
+    rows = sorted(tuple(r) for r in read_articles_csv(spark, str(tmp_path / "crlf.csv")).collect())
+    assert rows == [("u1", "Т1", "a\nb", "Мир", None, "2020-01-01"),
+                    ("u2", "Т2", "x", "Спорт", "Наука, Футбол", "2021-02-03")]

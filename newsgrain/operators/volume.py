@@ -163,10 +163,8 @@ def topic_variants(clean: DataFrame, topics: Sequence[str] = TRACKED_TOPICS) ->
 
     The tracked names form a five-row table joined on the folded spelling.
     """
-    spark = clean.sparkSession
-    tracked = spark.createDataFrame([(t,) for t in topics], "tracked_topic string").withColumn(
-        "folded", fold_topic("tracked_topic")
-    )
+    names = F.explode(F.array(*[F.lit(t) for t in topics])).alias("tracked_topic")
+    tracked = clean.sparkSession.range(1).select(names).withColumn("folded", fold_topic("tracked_topic"))
     counts = clean.groupBy("topic").agg(_count())
     return (
         counts.where(~F.col("topic").isin(list(topics)))

@@ -24,7 +24,7 @@ from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
 from newsgrain.sources import catalog
 from newsgrain.sources.csv import csv_roundtrip, read_positional_csv
-from newsgrain.sources.tables import load, new_run_folder, require_columns, write_table
+from newsgrain.sources.tables import load, new_run_folder, require_columns, shared_root, write_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -305,6 +305,11 @@ def stored_marts(spark: SparkSession, data_dir: str, label: str = "marts") -> La
     return layout
 
 
+def _namespace_location(spark: SparkSession) -> str:
+    """Where namespace news keeps its own folder: the shared folder, not the working directory."""
+    return f"{shared_root(spark)}/newsgrain/catalog/news.db"
+
+
 def _private_database() -> str:
     """A fresh in-process embedded database url."""
     return publish.embedded_database_url(f"newsgrain_{uuid.uuid4().hex[:12]}")
@@ -362,15 +367,17 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the stored marts in namespace news (twice, the second a no-op) and read them."""
     layout = stored_marts(spark, data_dir, "external")
-    catalog.register_marts(spark, layout.marts(), "news", relocate=True)
-    catalog.register_marts(spark, layout.marts(), "news")
+    where = _namespace_location(spark)
+    catalog.register_marts(spark, layout.marts(), "news", database_location=where, relocate=True)
+    catalog.register_marts(spark, layout.marts(), "news", database_location=where)
     return catalog.table_kinds(spark, list(layout.marts()), "news")
 
 
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, register them as external tables in namespace news, run the checks."""
     layout = stored_marts(spark, data_dir, "catalog")
-    return publish.catalog_publish(spark, layout, "news", relocate=True)
+    return publish.catalog_publish(spark, layout, "news", relocate=True,
+                                   database_location=_namespace_location(spark))
 
 
 def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +385,8 @@ def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = stored_marts(spark, data_dir, "published")
     url = _private_database()
     publish.export_marts_jdbc(spark, layout, url, publish.EMBEDDED_DRIVER).collect()
-    publish.catalog_publish(spark, layout, "news", relocate=True).collect()
+    publish.catalog_publish(spark, layout, "news", relocate=True,
+                            database_location=_namespace_location(spark)).collect()
     return publish.published_tables(spark, url, publish.EMBEDDED_DRIVER, "news")
 
 

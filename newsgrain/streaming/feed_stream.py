@@ -88,18 +88,20 @@ def _run(writer, checkpoint: str, available_now: bool, spark: SparkSession | Non
 
 def start_clean_feed(spark: SparkSession, source: str, clean_out: str, quarantine_out: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None,
+                     dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Clean deliveries as they arrive: passing ones to `clean_out`, failing ones to `quarantine_out`.
 
-    A seq delivered twice is kept once (dedup within the watermark on
-    fetched_at). Each micro-batch writes its rows into its own batch partition
+    A seq delivered twice is kept once (dedup within a watermark of
+    `dedup_delay` on fetched_at; state for a seq is dropped once the watermark
+    passes it). Each micro-batch writes its rows into its own batch partition
     with dynamic partition overwrite, so a replayed batch replaces exactly what
     it wrote before.
     """
     stream = (
         feed_stream(spark, source, max_files_per_trigger)
         .withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
-        .withWatermark("_event_time", DEDUP_DELAY)
+        .withWatermark("_event_time", dedup_delay)
         .dropDuplicatesWithinWatermark(["seq"])
         .drop("_event_time")
     )

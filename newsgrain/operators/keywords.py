@@ -24,7 +24,7 @@ from newsgrain.functions.text import title_tokens
 from newsgrain.operators.clean import CLEAN_ROWS_SQL
 from newsgrain.schemas import MIN_WORD_LENGTH, STOP_WORDS
 from newsgrain.session import ship_package
-from newsgrain.sources.tables import bounded_broadcast
+from newsgrain.sources.tables import bounded_broadcast, shared_root
 
 TOP_K = 20
 
@@ -123,6 +123,18 @@ def keywords_year(clean: DataFrame, lexicon: DataFrame, stop_words: DataFrame |
     return keyword_counts(clean, lexicon, ("year",), stop_words)
 
 
+def stored_keywords(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The keyword mart computed once and checkpointed to the shared folder.
+
+    It has one row per (year, lemma), bounded by the vocabulary, not by the
+    number of articles. Questions that join the mart with itself (trends,
+    emerging lemmas, shares of the year) read the checkpoint instead of
+    scanning the articles once per reference.
+    """
+    shared_root(clean.sparkSession)
+    return keywords_year(clean, lexicon).checkpoint()
+
+
 def row_lemmas(clean: DataFrame, lexicon: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
     """Kept lemma occurrences tagged with the record they come from: (rid, *by, lemma).
 

@@ -255,19 +255,23 @@ def keyword_article_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.keyword_article_frequency(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
+def _stored_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kw.stored_keywords(clean_rows(spark, data_dir), lexicon(spark, data_dir))
+
+
 def emerging_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's 20 most frequent lemmas that were absent the year before."""
-    return kw.emerging_keywords(keywords(spark, data_dir), 20)
+    return kw.emerging_keywords(_stored_keywords(spark, data_dir), 20)
 
 
 def keyword_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lemma's share of its year's kept occurrences."""
-    return kw.keyword_share(keywords(spark, data_dir))
+    return kw.keyword_share(_stored_keywords(spark, data_dir))
 
 
 def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of every lemma's frequency."""
-    return kw.keyword_trends(keywords(spark, data_dir))
+    return kw.keyword_trends(_stored_keywords(spark, data_dir))
 
 
 def top_keywords_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:

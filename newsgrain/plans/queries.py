@@ -464,9 +464,15 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_textrank_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's 20 most central lemmas of the headline co-occurrence graph."""
-    clean, lex = clean_rows(spark, data_dir), lexicon(spark, data_dir)
-    return graph.keyword_textrank(kw.keywords_year(clean, lex), graph.cooccurrence_edges(clean, lex), 20)
+    """Each year's 20 most central lemmas of the headline co-occurrence graph.
+
+    Kept lemma occurrences are checkpointed once; the graph's nodes (the
+    year's lemmas) and edges both come from them, so the articles are read once.
+    """
+    shared_root(spark)
+    occurrences = kw.row_lemmas(clean_rows(spark, data_dir), lexicon(spark, data_dir)).checkpoint()
+    nodes = occurrences.select("year", "lemma").distinct()
+    return graph.keyword_textrank(nodes, graph.edges_from_occurrences(occurrences), 20)
 
 
 def keyword_components_year(spark: SparkSession, data_dir: str) -> DataFrame:

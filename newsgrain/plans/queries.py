@@ -485,14 +485,15 @@ def keyword_components_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the rubric classifier on the training split, store it with its test accuracy,
-    and return the predictions for the test split."""
+    """Fit the rubric classifier on the training split, store it with its test accuracy
+    and per-rubric confusion counts, and return the predictions for the test split."""
     folder = new_run_folder(spark, "topic-classifier")
     train, test = learn.holdout_split(clean_rows(spark, data_dir))
     model = learn.fit_topic_classifier(train)
     model.write().overwrite().save(f"{folder}/model")
     predictions = learn.classify(PipelineModel.load(f"{folder}/model"), test)
     write_table(learn.accuracy(predictions), f"{folder}/metrics")
+    write_table(learn.confusion(predictions), f"{folder}/confusion")
     return predictions
 
 

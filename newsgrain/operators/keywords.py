@@ -259,7 +259,8 @@ def unknown_words(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 # Plain-SQL statements of the results above (DuckDB dialect, input tables as views).
 
-_STOP_SQL = ", ".join(f"'{w}'" for w in sorted(STOP_WORDS))
+# The built-in stop list as a SQL IN-list body.
+STOP_LIST_SQL = ", ".join(f"'{w}'" for w in sorted(STOP_WORDS))
 
 
 def tokens_sql(clean_sql: str) -> str:
@@ -275,7 +276,7 @@ def kept_lemmas_sql(clean_sql: str) -> str:
     return f"""
 SELECT t.year, t.month, t.topic, t.word, coalesce(l.lemma, t.word) AS lemma
 FROM ({tokens_sql(clean_sql)}) t LEFT JOIN lexicon l ON l.word = t.word
-WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({_STOP_SQL})
+WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({STOP_LIST_SQL})
 """
 
 
@@ -342,7 +343,7 @@ occ AS (
   SELECT t.rid, t.year, coalesce(l.lemma, t.word) AS lemma
   FROM (SELECT rid, year, unnest(regexp_extract_all(lower(title), '[а-яё]{{4,}}')) AS word FROM numbered) t
   LEFT JOIN lexicon l ON l.word = t.word
-  WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({_STOP_SQL})
+  WHERE length(coalesce(l.lemma, t.word)) >= 4 AND coalesce(l.lemma, t.word) NOT IN ({STOP_LIST_SQL})
 )
 SELECT year, lemma, count(DISTINCT rid) AS articles, count(*) AS freq FROM occ GROUP BY year, lemma
 """

@@ -315,6 +315,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def first_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents, all columns unchanged, with one row for each near-duplicate group.
+
+    Rows without doc_id are all kept. Only rows whose doc_id is repeated are shuffled.
+    """
+    groups = near_duplicate_groups(documents).checkpoint()
+    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
+    left = documents.join(bounded_broadcast(dropped), "doc_id", "left_anti")
+    repeated = bounded_broadcast(
+        groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    )
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
+
+
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return near_duplicate_groups(load(spark, data_dir, "documents"))

@@ -4,7 +4,8 @@ Repeats are found level by level. Short windows come first, and only a sample of
 that every longer window is sure to hold (the smallest hash among its short windows).
 Short windows found in one document alone are dropped; the others are extended to
 about twice their length, and so on up to the wanted length. Most of a corpus is
-unique, so most of it leaves at the first, sampled level.
+unique, so most of it leaves at the first, sampled level. Whole copies need no windows
+beyond that level: an earlier text has all of theirs.
 """
 
 from __future__ import annotations
@@ -51,9 +52,17 @@ def _rows(values: np.ndarray, words: Words, chosen: np.ndarray, ids: pa.Array) -
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """(window, first_id) of the windows that several documents hold."""
-    held = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return held.where("first_id < last_id").select("window", "first_id")
+    """(window, first_id) of the windows given more than once."""
+    held = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("times"))
+    return held.where("times > 1").select("window", "first_id")
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """(doc_id) of documents whose whole text a document with a smaller doc_id has too."""
+    named = texts.select("doc_id", F.md5("text").alias("name"))
+    first = named.groupBy("name").agg(F.min("doc_id").alias("first_id"))
+    copied = F.bool_and(F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False)))
+    return named.join(first, "name", "left").groupBy("doc_id").agg(copied.alias("copied")).where("copied").select("doc_id")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -67,8 +76,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     words; a row without doc_id neither loses words nor takes them from others.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
-    known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    # One shuffle of the texts by doc_id serves both joins below, so both read it alike.
+    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    nameless = documents.select("doc_id", "text").where("doc_id IS NULL")
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -87,19 +97,22 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in blocks(batches):
             yield _without(batch, window)
 
-    short = known.mapInArrow(sampled, "window long, doc_id long")
-    candidates = short.join(_repeated(short), "window").groupBy("doc_id").agg(F.collect_set("window").alias("repeated"))
-    full = (
-        texts.join(candidates, "doc_id", "left").where("repeated IS NOT NULL")
-        .mapInArrow(extended, "window long, doc_id long")
+    short = texts.mapInArrow(sampled, "window long, doc_id long")
+    copies = _copies(texts)
+    candidates = (
+        short.join(_repeated(short), "window").groupBy("doc_id").agg(F.collect_set("window").alias("repeated"))
+        .join(copies, "doc_id", "left_anti")
     )
+    full = texts.join(candidates, "doc_id").mapInArrow(extended, "window long, doc_id long")
     earlier = (
         full.join(_repeated(full), "window").where("first_id < doc_id")
         .groupBy("doc_id").agg(F.collect_set("window").alias("repeated"))
     )
-    return texts.join(earlier, "doc_id", "left").mapInArrow(
-        shortened, "doc_id long, text string, n_words long, n_removed long"
+    found = earlier.withColumn("copied", F.lit(False)).unionByName(
+        copies.select("doc_id", F.array().cast("array<bigint>").alias("repeated"), F.lit(True).alias("copied"))
     )
+    judged = texts.join(found, "doc_id", "left").unionByName(nameless, allowMissingColumns=True)
+    return judged.mapInArrow(shortened, "doc_id long, text string, n_words long, n_removed long")
 
 
 def _without(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -117,6 +130,11 @@ def _without(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         start = first + np.flatnonzero(np.isin(hashes[first:last], own) & whole[first:last])
         edges[start] += 1
         edges[start + window] -= 1
+    for row in np.flatnonzero(batch.column("copied").fill_null(False).to_numpy(zero_copy_only=False)).tolist():
+        first, last = words.first[row], words.first[row + 1]
+        if last - first >= window:
+            edges[first] += 1
+            edges[last] -= 1
     kept = np.cumsum(edges)[:len(hashes)] == 0
     row_of = np.repeat(np.arange(len(batch)), np.diff(words.first))[kept]
     starts, ends_of = words.starts[kept], words.ends[kept]

@@ -35,8 +35,8 @@ BANDS, ROWS = 54, 6
 REGISTERS = BANDS * ROWS
 # Register values are 1 - log(draw) to this base, cut to a whole number from 0 to LIMIT.
 BASE, RATE, LIMIT = 1.02, 20.0, 65_534
-# A likelihood estimate this far (six standard errors) under the threshold is final.
-MARGIN = 0.15
+# A likelihood estimate this far (over four standard errors) under the threshold is final.
+MARGIN = 0.1
 BLOCK = 256
 
 _RANDOM = np.random.default_rng(5)
@@ -169,20 +169,22 @@ def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents that reach the threshold on their full shingle sets."""
+def _full_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles): the full shingle sets of the documents named in `nodes`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             found = [x.view(np.int64) for x in shingle_sets(batch.column("text"))]
             yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
+    wanted = bounded_broadcast(nodes.select(F.col("node").alias("doc_id")).distinct().checkpoint())
+    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "node long, shingles array<long>")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents that reach the threshold on their full shingle sets."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    sets = (
-        documents.select("doc_id", "text").join(bounded_broadcast(wanted), "doc_id", "left_semi")
-        .mapInArrow(run, "node long, shingles array<long>")
-    )
+    sets = _full_sets(documents, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return (
@@ -193,12 +195,13 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Likely pairs among texts that share a bucket but not yet a group.
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) among texts that share a bucket but not yet a group.
 
-    Buckets that one group fills are done. The others are cut into blocks of about
-    BLOCK texts; every two blocks meet in one place, so a bucket of any size is
-    compared whole with bounded memory, and only likely pairs are written.
+    Buckets that one group fills are done, and of buckets with the same texts one is
+    enough. The others are cut into blocks of about BLOCK texts, and every two blocks
+    meet in one place, so a bucket of any size is compared whole with bounded memory.
+    Pairs are compared where they meet; only links that join two groups are written.
     """
     placed = (
         members.join(groups, "node", "left")
@@ -206,21 +209,26 @@ def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFr
     )
     open_buckets = (
         placed.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(
+            F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+            F.bit_xor(F.xxhash64("node")).alias("texts_a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("texts_b"),
+        )
         .where(F.col("low") != F.col("high"))
+        .groupBy("size", "texts_a", "texts_b").agg(F.min("band").alias("band"))
         .select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("cuts"))
     )
-    own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
+    met = placed.join(open_buckets, "band").checkpoint()
+    full = _full_sets(documents, met.select("node"))
     blocked = (
-        placed.join(open_buckets, "band").withColumn("own", own)
+        met.withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .join(sets.select("node", "n_shingles", "registers"), "node")
+        .join(sets.select("node", "n_shingles", "registers").join(full, "node"), "node")
         .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
-                "node", "component", "n_shingles", "registers")
+                "node", "component", "n_shingles", "registers", "shingles")
     )
-    place = F.xxhash64("band", "low", "high")
     return (
-        blocked.withColumn("run", place).repartition("run").sortWithinPartitions("run", "node")
+        blocked.withColumn("run", F.xxhash64("band", "low", "high"))
+        .repartition("run").sortWithinPartitions("run", "node")
         .mapInArrow(_compare_runs, "a long, b long").distinct()
     )
 
@@ -229,38 +237,58 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Compare the rows of each run with each other; a run may cross batches."""
     held: pa.Table | None = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        run = table.column("run").to_numpy()
-        done = int(np.searchsorted(run, run[-1])) if len(run) else 0
-        yield from _compare(table.slice(0, done))
-        held = table.slice(done)
+        for start in range(0, len(batch), BLOCK):
+            table = pa.Table.from_batches([batch.slice(start, BLOCK)])
+            table = table if held is None else pa.concat_tables([held, table])
+            run = table.column("run").to_numpy()
+            done = int(np.searchsorted(run, run[-1]))
+            yield _links(table.slice(0, done))
+            held = table.slice(done)
     if held is not None:
-        yield from _compare(held)
+        yield _links(held)
 
 
-def _compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    if len(table) < 2:
-        return
+def _links(table: pa.Table) -> pa.RecordBatch:
+    """Confirmed links between the groups in whole runs, none that earlier ones imply."""
     column = {name: table.column(name).to_numpy() for name in ("run", "low", "high", "own", "node", "component", "n_shingles")}
+    longest = int(np.unique(column["run"], return_counts=True)[1].max(initial=0))
     registers = register_matrix(table.column("registers"))
-    longest = int(np.unique(column["run"], return_counts=True)[1].max())
+    shingles = table.column("shingles").combine_chunks()
+    joined: dict[int, int] = {}
+    links: list[tuple[int, int]] = []
+
+    def group(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    pairs = [np.zeros((2, 0), dtype=np.int64)]
     for step in range(1, longest):
         a = np.flatnonzero(column["run"][:-step] == column["run"][step:])
-        b = a + step
-        n_a, n_b = column["n_shingles"][a], column["n_shingles"][b]
-        meet = (column["component"][a] != column["component"][b]) & (
-            100 * np.minimum(n_a, n_b) >= SIMILARITY_PERCENT * np.maximum(n_a, n_b)
-        )
-        # Two blocks of one bucket: each block's own pairs are compared where it meets itself.
-        meet &= (column["low"][a] == column["high"][a]) | (column["own"][a] != column["own"][b])
-        a, b = a[meet], b[meet]
-        for start in range(0, len(a), 4000):
-            i, j = a[start:start + 4000], b[start:start + 4000]
-            similarity = estimate(registers[i], registers[j], column["n_shingles"][i], column["n_shingles"][j])
-            near = similarity >= SIMILARITY_PERCENT / 100 - MARGIN
-            if near.any():
-                yield pa.record_batch({"a": column["node"][i[near]], "b": column["node"][j[near]]})
+        pairs.append(np.stack([a, a + step]))
+    a, b = np.concatenate(pairs, axis=1)
+    n_a, n_b = column["n_shingles"][a], column["n_shingles"][b]
+    meet = (column["component"][a] != column["component"][b]) & (
+        100 * np.minimum(n_a, n_b) >= SIMILARITY_PERCENT * np.maximum(n_a, n_b)
+    )
+    # Where two blocks meet, each block's own pairs are left to where it meets itself.
+    meet &= (column["low"][a] == column["high"][a]) | (column["own"][a] != column["own"][b])
+    a, b = a[meet], b[meet]
+    for start in range(0, len(a), 2000):
+        i, j = a[start:start + 2000], b[start:start + 2000]
+        similarity = estimate(registers[i], registers[j], column["n_shingles"][i], column["n_shingles"][j])
+        near = similarity >= SIMILARITY_PERCENT / 100 - MARGIN
+        for x, y in zip(i[near].tolist(), j[near].tolist(), strict=True):
+            left, right = group(int(column["component"][x])), group(int(column["component"][y]))
+            if left == right:
+                continue
+            one, two = shingles[x].values.to_numpy(), shingles[y].values.to_numpy()
+            common = len(np.intersect1d(one, two, assume_unique=True))
+            if 100 * common >= SIMILARITY_PERCENT * (len(one) + len(two) - common):
+                joined[max(left, right)] = min(left, right)
+                links.append((int(column["node"][x]), int(column["node"][y])))
+    found = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.record_batch({"a": found[:, 0], "b": found[:, 1]})
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -299,7 +327,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     met = members.where(F.col("node") != F.col("first.node")).where(_sizes_allow("n_shingles", "first.n_shingles"))
     pairs = met.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_likely(pairs, sets), documents).checkpoint()
-    more = _confirmed(_unsettled(members, connected_components(links), sets), documents)
+    more = _links_between_groups(members, connected_components(links), sets, documents)
     placed = rows.select("doc_id", *name).join(copies, name, "left")
     several = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("high")).where("a < high")
     same_id = placed.join(several, "doc_id").select("a", F.col("node").alias("b"))

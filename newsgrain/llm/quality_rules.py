@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgrain.sources.tables import bounded_broadcast, load
+from newsgrain.sources.tables import bounded_broadcast, load, shared_root
 
 BUCKETS = 1 << 16
 # Mean log ratio below which a document is unlike trusted text.
@@ -28,15 +28,26 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
 
 
-def grams(words: Column, buckets: int = BUCKETS) -> Column:
-    """Buckets of every word and of every two neighbouring words.
+def joined_codes(codes: str, distance: int) -> Column:
+    """Each code with the one `distance` places on (none past the end) as one code."""
+    following = F.slice(codes, F.lit(distance + 1), F.greatest(F.size(codes), F.lit(1)))
+    return F.zip_with(codes, following, lambda one, two: F.xxhash64(one, two))
 
-    words must be a plain column: an expression would be computed again for each word.
-    """
-    pairs = F.transform(words, lambda word, i: F.array(
-        F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int"), F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(buckets)).cast("int")
-    ))
-    return F.flatten(pairs)
+
+def with_codes(documents: DataFrame) -> DataFrame:
+    """The rows with `codes`, each word's hash, and `pairs`, that of every two neighbouring words."""
+    named = documents.withColumn("words", words_of(F.col("text")))
+    return named.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("pairs", joined_codes("codes", 1))
+
+
+def grams() -> Column:
+    """Codes of all single words and pairs."""
+    return F.concat("codes", "pairs")
+
+
+def bucket(gram: str, buckets: int) -> Column:
+    """A gram's place among a fixed number."""
+    return F.pmod(gram, F.lit(buckets)).cast("int").alias("bucket")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -76,19 +87,19 @@ def repeated_words(windows: Column) -> Column:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """(doc_id, version, words, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)."""
+    """(doc_id, version, codes, pairs, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)."""
     text = F.coalesce("text", F.lit(""))
-    windows = F.when(
-        F.size("words") > WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW))),
-    ).otherwise(F.array().cast("array<bigint>"))
+    # Pairs two apart make four words, and those four apart make a window of eight.
+    windows = F.slice("eights", F.lit(1), F.greatest(F.size("eights") - WINDOW + 1, F.lit(0)))
     counts = (
-        documents.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words"))
+        with_codes(documents.select("doc_id", text.alias("text")))
+        .withColumn("fours", joined_codes("pairs", 2)).withColumn("eights", joined_codes("fours", 4))
         .select(
             "doc_id",
             F.xxhash64("text").alias("version"),
-            "words",
-            F.size("words").cast("long").alias("n_words"),
+            "codes",
+            "pairs",
+            F.size("codes").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
             duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
@@ -107,10 +118,11 @@ def trust_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     marked = documents.select("doc_id", "text").join(
         bounded_broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left"
     )
+    shared_root(documents.sparkSession)
     counts = (
-        marked.select("trusted", words_of(F.col("text")).alias("words"))
-        .select("trusted", F.explode(grams(F.col("words"), buckets)).alias("bucket"))
-        .groupBy("bucket").agg(F.count("trusted").alias("own"), F.count(F.lit(1)).alias("all"))
+        with_codes(marked).select("trusted", F.explode(grams()).alias("gram"))
+        .groupBy(bucket("gram", buckets)).agg(F.count("trusted").alias("own"), F.count(F.lit(1)).alias("all"))
+        .checkpoint()
     )
     totals = counts.agg(F.coalesce(F.sum("own"), F.lit(0)).alias("own_total"), F.coalesce(F.sum("all"), F.lit(0)).alias("all_total"))
     own, every = (F.col("own") + 1) / (F.col("own_total") + buckets), (F.col("all") + 1) / (F.col("all_total") + buckets)
@@ -131,7 +143,8 @@ def judged(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOL
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     ratios = trust_ratios(documents, trusted, buckets)
     scored = (
-        statistics.select("doc_id", "version", *measures, F.explode_outer(grams(F.col("words"), buckets)).alias("bucket"))
+        statistics.select("doc_id", "version", *measures, F.explode_outer(grams()).alias("gram"))
+        .withColumn("bucket", bucket("gram", buckets))
         .join(F.broadcast(ratios), "bucket", "left")
         .groupBy("doc_id", "version")
         .agg(*(F.first(m).alias(m) for m in measures), F.avg("ratio").alias("score"), F.count(F.lit(1)).alias("grams"))

@@ -66,33 +66,33 @@ class WindowNetwork:
         self.weights = self.values[codes + WIDTH:-CLASSES].reshape(WIDTH, CLASSES)
         self.bias = self.values[-CLASSES:]
 
-    def log_probability(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(hidden layer, log-probability of every class) for each row of neighbours."""
+    def odds(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hidden layer, odds of every class) for each word, given its neighbours.
+
+        The hidden layer lies between -1 and 1, so the exponent stays far from overflow.
+        """
         total = self.hidden_bias + self.codes[0].take(around[0], axis=0)
         for place in range(1, 2 * SIDE):
             total += self.codes[place].take(around[place], axis=0)
-        hidden = np.tanh(total)
+        hidden = np.tanh(total, out=total)
         scores = hidden @ self.weights
         scores += self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        return hidden, np.exp(scores, out=scores)
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on these words."""
-        hidden, scores = self.log_probability(around)
-        error = np.exp(scores)
+        hidden, error = self.odds(around)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         error *= rate / math.sqrt(len(target))
         back = (error @ self.weights.T) * (1 - hidden * hidden)
         self.weights -= hidden.T @ error
         self.bias -= error.sum(axis=0)
         self.hidden_bias -= back.sum(axis=0)
+        slopes, cells = back.ravel(), np.arange(WIDTH)
         for place in range(2 * SIDE):
-            # Sums by class as a product with the one-hot neighbours.
-            seen = np.zeros((len(target), CLASSES + 1), np.float32)
-            seen[np.arange(len(target)), around[place]] = 1
-            self.codes[place] -= seen.T @ back
+            cell = (around[place][:, None] * WIDTH + cells).ravel()
+            self.codes[place] -= np.bincount(cell, slopes, (CLASSES + 1) * WIDTH).reshape(-1, WIDTH)
 
 
 def word_values(words: Words) -> np.ndarray:
@@ -196,8 +196,8 @@ def score(documents: DataFrame, vocabulary: Vocabulary, net: WindowNetwork) -> D
             around = neighbours(classes, words)
             chance = known.log_share[word].astype(np.float64)
             for at in range(0, len(word), 4096):
-                _, scores = own.log_probability(around[:, at:at + 4096])
-                chance[at:at + 4096] += scores[np.arange(len(scores)), classes[at:at + 4096]]
+                _, odds = own.odds(around[:, at:at + 4096])
+                chance[at:at + 4096] += np.log(odds[np.arange(len(odds)), classes[at:at + 4096]] / odds.sum(axis=1))
             total = np.diff(np.concatenate(([0.0], np.cumsum(chance)))[words.first])
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": np.diff(words.first), "log_likelihood": total})
 

@@ -83,7 +83,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 1024) -> Da
         for batch in blocks(batches):
             row_of, piece_of, starts, pieces = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     row_of.append(row)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import os
 
-from newsgrain.plans.pipeline import run_pipeline
+from newsgrain.plans.pipeline import STAGES, run_pipeline
 from newsgrain.plans.publish import EMBEDDED_DRIVER, embedded_database_url
 from newsgrain.session import build_session
 
@@ -25,6 +25,7 @@ def main(argv=None) -> None:
     parser.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
     parser.add_argument("--database", default="news", help="catalog namespace for the mart tables")
     parser.add_argument("--restart", action="store_true", help="ignore finished stages and run everything")
+    parser.add_argument("--only", choices=STAGES, help="run just this stage on what earlier ones have stored")
     parser.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
 
@@ -40,7 +41,8 @@ def main(argv=None) -> None:
     else:
         url, props = embedded_database_url("newsgrain"), EMBEDDED_DRIVER
     lexicon = spark.read.parquet(args.lexicon)
-    summary = run_pipeline(spark, args.source, args.root, lexicon, url, props, args.database, restart=args.restart)
+    summary = run_pipeline(spark, args.source, args.root, lexicon, url, props, args.database, restart=args.restart,
+                           only=args.only)
     summary.show(truncate=False)
 
 

@@ -102,6 +102,17 @@ def _updated_urls(versions: DataFrame) -> DataFrame:
     return bounded_broadcast(versions.select("url"))
 
 
+def unchanged_urls(target: DataFrame, versions: DataFrame) -> DataFrame:
+    """(url) of versions whose url has one target row, equal to the version in every column."""
+    content = F.sha2(F.to_json(F.struct(*ARTICLE_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    stored = target.join(_updated_urls(versions), "url", "left_semi").select("url", content.alias("stored"))
+    return (
+        stored.join(versions.select("url", content.alias("delivered")), "url")
+        .groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.bool_and(F.col("stored") == F.col("delivered")).alias("same"))
+        .where("n = 1 AND same").select("url")
+    )
+
+
 def merge_feed(target: DataFrame, versions: DataFrame) -> DataFrame:
     """Upsert by url: a url with a current version keeps only that version; others stay.
 

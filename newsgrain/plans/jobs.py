@@ -16,8 +16,8 @@ from newsgrain.operators import clean as cleaning
 from newsgrain.operators import keywords as kw
 from newsgrain.operators import volume
 from newsgrain.plans.layout import Layout
-from newsgrain.schemas import ARTICLE_COLUMNS, MART_MEASURES, MART_SCHEMAS, RAW_COLUMNS
-from newsgrain.sources.tables import read_stored, require_columns, write_table
+from newsgrain.schemas import ARTICLE_COLUMNS, ARTICLES_SCHEMA, MART_MEASURES, MART_SCHEMAS, RAW_COLUMNS
+from newsgrain.sources.tables import read_stored, require_columns, shared_root, write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def clean_job(raw: DataFrame, layout: Layout) -> dict[str, int]:
 
 def read_clean(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored clean table with its columns in declared order."""
-    return read_stored(spark, layout.clean, ARTICLE_COLUMNS)
+    return read_stored(spark, layout.clean, ARTICLE_COLUMNS, ARTICLES_SCHEMA)
 
 
 def read_mart(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
@@ -68,6 +68,7 @@ def volume_marts_job(clean: DataFrame, layout: Layout) -> None:
     all three marts are re-aggregations of that small table, so the articles
     are scanned once instead of three times.
     """
+    shared_root(clean.sparkSession)
     base = volume.topic_counts(clean.select("year", "month", "topic")).checkpoint(eager=True)
     monthly = volume.monthly_from_topics(base)
     write_table(monthly.select(*MART_SCHEMAS["monthly_total"].fieldNames()), layout.mart("monthly_total"))

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Upper bound on rows of a lookup table that may be copied to every executor
 # (a word-form dictionary row takes about 160 bytes once broadcast, so this
@@ -57,13 +58,16 @@ def write_table(
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read a stored table back with its columns in their declared order.
 
+    With `schema`, a partitioned table without rows (and so without files) reads as empty.
+
     Partition columns come last when Spark reads a partitioned folder; this
     restores the table's own order.
     """
-    return read_table(spark, path).select(*columns)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(*columns)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

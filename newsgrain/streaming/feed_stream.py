@@ -35,11 +35,6 @@ from newsgrain.operators.keywords import keep_lemma, prepare_lexicon
 from newsgrain.schemas import FEED_SCHEMA, TRACKED_TOPICS
 from newsgrain.session import ship_package
 
-# How far behind the newest fetched_at a repeated delivery of the same seq may
-# arrive and still be recognised as a repeat. Deliveries reach the feed in seq
-# order (fetched_at never decreases with seq), so a first delivery is never
-# behind the watermark.
-DEDUP_DELAY = "1 day"
 
 
 def check_feed_schema(spark: SparkSession, source: str) -> None:
@@ -88,23 +83,16 @@ def _run(writer, checkpoint: str, available_now: bool, spark: SparkSession | Non
 
 def start_clean_feed(spark: SparkSession, source: str, clean_out: str, quarantine_out: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True, state_partitions: int | None = None,
-                     dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Clean deliveries as they arrive: passing ones to `clean_out`, failing ones to `quarantine_out`.
 
-    A seq delivered twice is kept once (dedup within a watermark of
-    `dedup_delay` on fetched_at; state for a seq is dropped once the watermark
-    passes it). Each micro-batch writes its rows into its own batch partition
+    A seq delivered twice is kept once, however late either delivery lands. The
+    state holds every seq seen, so keep it in the RocksDB state store on a
+    cluster. Each micro-batch writes its rows into its own batch partition
     with dynamic partition overwrite, so a replayed batch replaces exactly what
     it wrote before.
     """
-    stream = (
-        feed_stream(spark, source, max_files_per_trigger)
-        .withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
-        .withWatermark("_event_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_event_time")
-    )
+    stream = feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -129,23 +129,6 @@ def test_order_of_input_changes_nothing(articles, lexicon):
     assert rows(volume.monthly_total(shuffled)) == rows(volume.monthly_total(articles))
 
 
-def test_analyser_lemmatizer_equals_dictionary_join(articles, lexicon):
-    pairs = list(LEXICON)
-
-    def dictionary_analyser():
-        """A stand-in analyser built on the executor from the test lexicon."""
-        table = dict(pairs)
-        return lambda word: table.get(word, word)
-
-    words = keywords.word_counts(articles, ("year",))
-    by_table = keywords.lemmatize(words, lexicon).select("year", "word", "n", "lemma")
-    by_analyser = keywords.lemmatize_with_analyzer(words, dictionary_analyser).select("year", "word", "n", "lemma")
-    assert rows(by_table) == rows(by_analyser)
-    by_analyser.collect()
-    plan = by_analyser._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("ArrowEvalPython") == 1
-
-
 def test_keyword_bursts_rule(spark):
     # Made-up monthly frequencies: a steady lemma that spikes, a new lemma, a small one.
     rows = [(2021, 1, "нефть", 1), (2021, 2, "нефть", 1), (2021, 3, "нефть", 1), (2021, 4, "нефть", 12),

@@ -31,6 +31,8 @@ CLASSES, OWN_CLASS = 128, 96
 SIDE, WIDTH = 3, 16
 # Words per training step, and models averaged in one place.
 STEP_WORDS, MERGE = 512, 64
+# Rows per matrix product. Larger products start threads that cost more than they save.
+ROWS = 96
 
 
 @dataclass
@@ -75,7 +77,7 @@ class WindowNetwork:
         for place in range(1, 2 * SIDE):
             total += self.codes[place].take(around[place], axis=0)
         hidden = np.tanh(total, out=total)
-        scores = hidden @ self.weights
+        scores = by_rows(hidden, self.weights)
         scores += self.bias
         return hidden, np.exp(scores, out=scores)
 
@@ -85,8 +87,9 @@ class WindowNetwork:
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         error *= rate / math.sqrt(len(target))
-        back = (error @ self.weights.T) * (1 - hidden * hidden)
-        self.weights -= hidden.T @ error
+        back = by_rows(error, self.weights.T) * (1 - hidden * hidden)
+        for at in range(0, len(target), ROWS):
+            self.weights -= hidden[at:at + ROWS].T @ error[at:at + ROWS]
         self.bias -= error.sum(axis=0)
         self.hidden_bias -= back.sum(axis=0)
         slopes, cells = back.ravel(), np.arange(WIDTH)
@@ -95,6 +98,14 @@ class WindowNetwork:
             self.codes[place] -= np.bincount(cell, slopes, (CLASSES + 1) * WIDTH).reshape(-1, WIDTH)
 
 
+def by_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product, ROWS rows at a time."""
+    out = np.empty((len(left), right.shape[1]), np.float32)
+    for at in range(0, len(left), ROWS):
+        np.matmul(left[at:at + ROWS], right, out=out[at:at + ROWS])
+    return out
+
+
 def word_values(words: Words) -> np.ndarray:
     """Each word's value among 2 ** WORD_BITS."""
     return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)

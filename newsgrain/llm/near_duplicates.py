@@ -195,17 +195,18 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_between_groups(members: DataFrame, groups: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (a, b) among texts that share a bucket but not yet a group.
 
     Buckets that one group fills are done, and of buckets with the same texts one is
     enough. The others are cut into blocks of about BLOCK texts, and every two blocks
     meet in one place, so a bucket of any size is compared whole with bounded memory.
+    Only shingle sets travel there; sketches are made again for texts that meet another.
     Pairs are compared where they meet; only links that join two groups are written.
     """
     placed = (
         members.join(groups, "node", "left")
-        .select("band", "node", F.coalesce("component", "node").alias("component"))
+        .select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     )
     open_buckets = (
         placed.groupBy("band")
@@ -218,13 +219,13 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
         .select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("cuts"))
     )
     met = placed.join(open_buckets, "band").checkpoint()
-    full = _full_sets(documents, met.select("node"))
+    full = _full_sets(documents, met.select("node")).withColumn("n_shingles", F.size("shingles").cast("long"))
     blocked = (
         met.withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .join(sets.select("node", "n_shingles", "registers").join(full, "node"), "node")
+        .join(full, ["node", "n_shingles"])
         .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
-                "node", "component", "n_shingles", "registers", "shingles")
+                "node", "component", "n_shingles", "shingles")
     )
     return (
         blocked.withColumn("run", F.xxhash64("band", "low", "high"))
@@ -252,7 +253,6 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     """Confirmed links between the groups in whole runs, none that earlier ones imply."""
     column = {name: table.column(name).to_numpy() for name in ("run", "low", "high", "own", "node", "component", "n_shingles")}
     longest = int(np.unique(column["run"], return_counts=True)[1].max(initial=0))
-    registers = register_matrix(table.column("registers"))
     shingles = table.column("shingles").combine_chunks()
     joined: dict[int, int] = {}
     links: list[tuple[int, int]] = []
@@ -274,6 +274,9 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     # Where two blocks meet, each block's own pairs are left to where it meets itself.
     meet &= (column["low"][a] == column["high"][a]) | (column["own"][a] != column["own"][b])
     a, b = a[meet], b[meet]
+    registers = np.zeros((len(table), REGISTERS), dtype=np.uint16)
+    for row in np.unique(np.concatenate([a, b])).tolist():
+        registers[row] = sketch(shingles[row].values.to_numpy().view(np.uint64))
     for start in range(0, len(a), 2000):
         i, j = a[start:start + 2000], b[start:start + 2000]
         similarity = estimate(registers[i], registers[j], column["n_shingles"][i], column["n_shingles"][j])
@@ -327,7 +330,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     met = members.where(F.col("node") != F.col("first.node")).where(_sizes_allow("n_shingles", "first.n_shingles"))
     pairs = met.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_likely(pairs, sets), documents).checkpoint()
-    more = _links_between_groups(members, connected_components(links), sets, documents)
+    more = _links_between_groups(members, connected_components(links), documents)
     placed = rows.select("doc_id", *name).join(copies, name, "left")
     several = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("high")).where("a < high")
     same_id = placed.join(several, "doc_id").select("a", F.col("node").alias("b"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from newsgrain.sources.tables import shared_root
 
+# Small edge tables are read back in few partitions, so that a round writes few tiny files.
+EDGES_PER_PARTITION = 200_000
+
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(within..., node, component): the smallest node that each node can reach.
@@ -33,6 +36,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
     state = _state(links)
     while True:
+        links = links.coalesce(1 + state[0] // EDGES_PER_PARTITION)
         links = _small_star(_large_star(links, keys), keys).checkpoint()
         previous, state = state, _state(links)
         if state == previous:

@@ -65,19 +65,14 @@ def current_versions(clean: DataFrame) -> DataFrame:
 def content_dedup(feed: DataFrame) -> DataFrame:
     """One row per distinct content (the six export strings) with first delivery and count.
 
-    Content is grouped by a 256-bit digest of the six strings, so only the
-    digest, seq and the first row per task cross the exchange.
+    Contents are counted by a 256-bit digest of the six strings, without their
+    bodies. The strings are then fetched for the first deliveries only.
     """
-    keyed = feed.select(row_fingerprint(RAW_COLUMNS).alias("fp"), "seq", "fetched_at", *RAW_COLUMNS)
-    grouped = keyed.groupBy("fp").agg(
-        F.min_by(F.struct("seq", "fetched_at", *RAW_COLUMNS), "seq").alias("first"),
-        F.count_distinct("seq").alias("deliveries"),
-    )
-    return grouped.select(
-        F.col("first.seq").alias("first_seq"),
-        F.col("first.fetched_at").alias("first_fetched_at"),
-        *[F.col(f"first.{c}").alias(c) for c in RAW_COLUMNS],
-        "deliveries",
+    keyed = feed.select(row_fingerprint(RAW_COLUMNS).alias("fp"), "seq").distinct()
+    counted = keyed.groupBy("fp").agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("deliveries"))
+    first = feed.join(counted.select("seq", "deliveries"), "seq").dropDuplicates(["seq"])
+    return first.select(
+        F.col("seq").alias("first_seq"), F.col("fetched_at").alias("first_fetched_at"), *RAW_COLUMNS, "deliveries"
     )
 
 

@@ -89,6 +89,15 @@ def test_jdbc_append_duplicates_and_overwrite_replaces(spark):
     assert dict(back.dtypes)["freq"] == "int"
 
 
+def test_mariadb_urls_get_a_dialect_that_quotes_with_backticks(spark):
+    url = jdbc.spark_url("jdbc:mariadb://db/news?useSsl=true")
+    assert url == "jdbc:mysql://db/news?useSsl=true&permitMysqlScheme"
+    assert jdbc.spark_url(url) == url
+    assert jdbc.spark_url("jdbc:mariadb://db/news") == "jdbc:mysql://db/news?permitMysqlScheme"
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    assert dialect.quoteIdentifier("year") == "`year`"
+
+
 def test_external_table_drop_keeps_files(spark, tmp_path):
     folder = str(tmp_path / "mart_monthly_total")
     spark.createDataFrame([(2020, 1, 5)], MART_SCHEMAS["monthly_total"]).write.parquet(folder)

@@ -6,8 +6,10 @@ classes: the commonest have one each, the others share. A small window network i
 gives the class from both sides, and corpus counts give the word within its class.
 
 Everything is learned from the whole corpus. Word counts are summed over all
-documents. Then every task trains a copy of the network on its own documents, and the
-copies are averaged by how many words each has seen.
+documents and stored as a table, which grows with the vocabulary. Tasks hold only the
+commonest words' counts; the counts of the others are joined to the documents' words.
+Every task trains a copy of the network on its own documents, and the copies are
+averaged by how many words each has seen.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ from newsgrain.llm.words import Words, blocks, split_words
 from newsgrain.session import ship_package
 from newsgrain.sources.tables import load, new_run_folder
 
-# Words are told apart by a hash of this many values, so tables have a fixed size.
-WORD_BITS = 20
+# Words whose counts every task holds (16 bytes each). The others' are joined, and as
+# none of them is common, no word's rows crowd one task of the join.
+COMMON = 1 << 18
+# Words counted at once in a task.
+COUNTED = 1 << 21
 CLASSES, OWN_CLASS = 128, 96
 SIDE, WIDTH = 3, 16
 # Words per training step, and models averaged in one place.
@@ -36,22 +41,56 @@ ROWS = 96
 
 
 @dataclass
-class Vocabulary:
-    """The class of each word value and its log-probability within the class."""
+class CommonWords:
+    """What every task knows of the vocabulary: classes, and counts of the commonest words.
+
+    A word's share of its class is (its count + 1) / the class's total. Words never seen
+    have count 0, and each class's total has room for one of them.
+    """
 
-    classes: np.ndarray
-    log_share: np.ndarray
+    own: np.ndarray
+    own_class: np.ndarray
+    words: np.ndarray
+    log_count: np.ndarray
+    log_total: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray) -> Vocabulary:
-        """From (word value, count); values never seen count as seen once."""
-        size = np.ones(1 << WORD_BITS)
-        size[words] += counts
-        classes = (OWN_CLASS + np.arange(len(size)) % (CLASSES - OWN_CLASS)).astype(np.uint8)
-        common = np.lexsort((np.arange(len(size)), -size))[:OWN_CLASS]
-        classes[common] = np.arange(OWN_CLASS)
-        total = np.bincount(classes, size, CLASSES)
-        return cls(classes, np.log(size / total[classes]).astype(np.float32))
+    def of(cls, words: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> CommonWords:
+        """words: the commonest first; shared: sum of count + 1 by shared class, over all words."""
+        total = np.concatenate((np.ones(OWN_CLASS), shared + 1.0))
+        own = words[:OWN_CLASS]
+        total[:len(own)] = counts[:OWN_CLASS] + 1.0
+        np.subtract.at(total, shared_class(own), counts[:OWN_CLASS] + 1.0)
+        by_own, by_word = np.argsort(own), np.argsort(words)
+        return cls(own[by_own], by_own, words[by_word], np.log1p(counts[by_word]), np.log(total))
+
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        """Each word's class."""
+        at, found = places(self.own, words)
+        out = shared_class(words)
+        out[found] = self.own_class[at[found]]
+        return out
+
+
+@dataclass
+class Vocabulary:
+    """Every word of the corpus in a stored table (word, count), and what tasks hold of it."""
+
+    counts: DataFrame
+    common: CommonWords
+
+
+def shared_class(words: np.ndarray) -> np.ndarray:
+    """The class of each word that has none of its own."""
+    return OWN_CLASS + words % (CLASSES - OWN_CLASS)
+
+
+def places(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word is in the sorted array `known`, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
 
 
 class WindowNetwork:
@@ -107,8 +146,8 @@ def by_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def word_values(words: Words) -> np.ndarray:
-    """Each word's value among 2 ** WORD_BITS."""
-    return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    """Each word's hash as Spark stores it, in a signed number."""
+    return words.hashes.view(np.int64)
 
 
 def neighbours(classes: np.ndarray, words: Words) -> np.ndarray:
@@ -122,19 +161,34 @@ def neighbours(classes: np.ndarray, words: Words) -> np.ndarray:
     return out
 
 
-def count_words(documents: DataFrame) -> Vocabulary:
-    """Word counts over all documents, as a vocabulary of fixed size."""
+def count_words(documents: DataFrame, common: int = COMMON) -> Vocabulary:
+    """Word counts over all documents; tasks will hold those of the `common` commonest."""
+    spark = documents.sparkSession
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+        return pa.record_batch({"word": words, "count": counts})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << WORD_BITS, np.int64)
+        held, size = [], 0
         for batch in blocks(batches):
-            counts += np.bincount(word_values(split_words(batch.column("text"))), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"word": seen, "count": counts[seen]})
-
-    counted = documents.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    table = counted.toArrow()
-    return Vocabulary.of(table.column("word").to_numpy(), table.column("count").to_numpy())
+            held.append(word_values(split_words(batch.column("text"))))
+            size += len(held[-1])
+            if size >= COUNTED:
+                yield counted(held)
+                held, size = [], 0
+        yield counted(held)
+
+    folder = new_run_folder(spark, "word-counts")
+    counted_parts = documents.select("text").mapInArrow(run, "word long, count long")
+    counted_parts.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    shared = np.zeros(CLASSES - OWN_CLASS)
+    group = F.pmod("word", F.lit(len(shared))).alias("group")
+    for row in counts.groupBy(group).agg(F.sum(F.col("count") + 1).alias("total")).collect():
+        shared[row["group"]] = row["total"]
+    top = counts.orderBy(F.desc("count"), "word").limit(max(common, OWN_CLASS)).toArrow()
+    return Vocabulary(counts, CommonWords.of(top.column("word").to_numpy(), top.column("count").to_numpy(), shared))
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> WindowNetwork:
@@ -144,7 +198,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Wind
     neither a task nor the driver ever holds them all.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(vocabulary.common)
     net = WindowNetwork()
     for _ in range(rounds):
         start = net.values
@@ -153,7 +207,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Wind
             own, seen = WindowNetwork(start.copy()), 0
             for batch in blocks(batches):
                 words = split_words(batch.column("text"))
-                classes = shared.value.classes[word_values(words)].astype(np.int64)
+                classes = shared.value.classes(word_values(words))
                 around = neighbours(classes, words)
                 for at in range(0, len(classes), STEP_WORDS):
                     own.learn(around[:, at:at + STEP_WORDS], classes[at:at + STEP_WORDS], 0.2 / (1 + seen / 500_000))
@@ -194,26 +248,49 @@ def score(documents: DataFrame, vocabulary: Vocabulary, net: WindowNetwork) -> D
     documents: (doc_id, text); other columns are ignored. log_likelihood sums over all
     words; per_word is its mean, null for a null text or one without words.
     """
-    ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, net.values))
+    spark = documents.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast((vocabulary.common, net.values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         known, values = shared.value
-        own = WindowNetwork(values)
+        own, row = WindowNetwork(values), TaskContext.get().partitionId() << 40
         for batch in blocks(batches):
             words = split_words(batch.column("text"))
             word = word_values(words)
-            classes = known.classes[word].astype(np.int64)
+            classes = known.classes(word)
             around = neighbours(classes, words)
-            chance = known.log_share[word].astype(np.float64)
-            for at in range(0, len(word), 4096):
-                _, odds = own.odds(around[:, at:at + 4096])
-                chance[at:at + 4096] += np.log(odds[np.arange(len(odds)), classes[at:at + 4096]] / odds.sum(axis=1))
+            at, found = places(known.words, word)
+            chance = -known.log_total[classes]
+            chance[found] += known.log_count[at[found]]
+            for start in range(0, len(word), 4096):
+                _, odds = own.odds(around[:, start:start + 4096])
+                chance[start:start + 4096] += np.log(odds[np.arange(len(odds)), classes[start:start + 4096]] / odds.sum(axis=1))
             total = np.diff(np.concatenate(([0.0], np.cumsum(chance)))[words.first])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": np.diff(words.first), "log_likelihood": total})
-
-    scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            rare = np.concatenate(([0], np.cumsum(~found)))[words.first]
+            yield pa.record_batch({
+                "row": np.arange(row, row + len(batch)),
+                "doc_id": batch.column("doc_id"),
+                "n_words": np.diff(words.first),
+                "known": total,
+                "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~found])),
+            })
+            row += len(batch)
+
+    folder = new_run_folder(spark, "word-chances")
+    schema = "row long, doc_id long, n_words long, known double, rare array<long>"
+    documents.select("doc_id", "text").mapInArrow(run, schema).write.parquet(folder)
+    scored = spark.read.parquet(folder)
+    rare = (
+        scored.select("row", F.explode("rare").alias("word")).join(vocabulary.counts, "word")
+        .groupBy("row").agg(F.sum(F.log1p("count")).alias("joined"))
+    )
+    total = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
+    )
 
 
 def document_pseudo_likelihood(spark, data_dir: str) -> DataFrame:

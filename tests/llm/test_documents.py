@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsgrain.llm import (
@@ -17,6 +18,7 @@ from newsgrain.llm import (
     repeated_passages,
     secrets,
 )
+from newsgrain.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, n_chars long, items string, window long, band long"
 OPERATORS = {
@@ -152,3 +154,21 @@ def test_words_in_their_usual_order_are_likelier(spark):
     scored = masked_scores.score(table(spark, [(1, usual), (2, " ".join(mixed))]), vocabulary, net)
     first, second = (r["per_word"] for r in scored.orderBy("doc_id").collect())
     assert first > second + 0.5
+
+
+def test_every_word_has_its_own_count(spark):
+    words = sorted(set(prose(11, 20_000).split()))
+    alike = {}
+    for word, value in zip(words, (split_words(pa.array([" ".join(words)])).hashes >> np.uint64(44)).tolist(), strict=True):
+        alike.setdefault(value, []).append(word)
+    often, once = next(pair for pair in alike.values() if len(pair) == 2)
+    others = " ".join([w for w in words if w not in (often, once)][:150] * 400)
+    documents = table(spark, [(1, others), (2, " ".join([often] * 300)), (3, once)])
+    single = table(spark, [(1, often), (2, once), (3, "neverseen"), (4, f"{often} {once} {once}")])
+    results = []
+    for common in (0, 10_000):
+        vocabulary = masked_scores.count_words(documents, common)
+        scored = masked_scores.score(single, vocabulary, masked_scores.WindowNetwork())
+        results.append([r["log_likelihood"] for r in scored.orderBy("doc_id").collect()])
+    assert results[0] == pytest.approx(results[1])
+    assert results[0][0] > results[0][1] + 3

@@ -54,10 +54,12 @@ class Network:
 def chunked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of STEP bytes, and each text's first row; 256 stands for no byte.
 
-    Every text starts a row and is followed by empty rows, so no chunk spans two texts.
+    Every text has at least one row and is followed by TAPS - 1 empty ones. A chunk that
+    starts in the text's own rows thus ends before the next text; one that starts in the
+    empty rows may not, and belongs to no text.
     """
     lengths = np.diff(offsets)
-    rows = -(-lengths // STEP) + TAPS - 1
+    rows = np.maximum(-(-lengths // STEP), 1) + TAPS - 1
     first = np.concatenate(([0], np.cumsum(rows)))
     out = np.full(first[-1] * STEP, 256, dtype=np.int16)
     out[np.arange(len(data)) + np.repeat(first[:-1] * STEP - offsets[:-1], lengths)] = data
@@ -84,8 +86,8 @@ def probability(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
         low = np.searchsorted(first, start, side="right") - 1
         high = np.searchsorted(first, min(start + part, len(rows)), side="left")
         for text in range(low, high):
-            own = found[max(first[text] - start, 0):first[text + 1] - start]
-            strongest[text] = np.maximum(strongest[text], own.max(axis=0))
+            own = found[max(first[text] - start, 0):max(first[text + 1] - (TAPS - 1) - start, 0)]
+            strongest[text] = np.maximum(strongest[text], own.max(axis=0, initial=-np.inf))
     return 1 / (1 + np.exp(-(np.maximum(strongest, 0) @ net.weights + net.bias[0]).astype(np.float64)))
 
 
@@ -119,7 +121,7 @@ def _gradient(net: Network, texts: list[bytes], labels: np.ndarray, weight: np.n
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
     rows, first = chunked(np.frombuffer(b"".join(texts), np.uint8), offsets)
     found = responses(net, rows)
-    best = np.stack([a + found[a:b].argmax(axis=0) for a, b in zip(first, first[1:], strict=False)])
+    best = np.stack([a + found[a:b - (TAPS - 1)].argmax(axis=0) for a, b in zip(first, first[1:], strict=False)])
     strongest = np.maximum(np.take_along_axis(found, best, axis=0), 0)
     score = 1 / (1 + np.exp(-(strongest @ net.weights + net.bias[0])))
     error = ((score - labels) * weight / len(texts)).astype(np.float32)
@@ -129,7 +131,7 @@ def _gradient(net: Network, texts: list[bytes], labels: np.ndarray, weight: np.n
         "filter_bias": back.sum(axis=0), "codes": np.zeros_like(net.codes), "filters": np.zeros_like(net.filters),
     }
     for tap in range(TAPS):
-        chunk = rows[np.minimum(best + tap, len(rows) - 1)]
+        chunk = rows[best + tap]
         coded = net.codes[chunk].reshape(*best.shape, -1)
         slopes["filters"][:, tap] = np.einsum("dfc,df->cf", coded, back)
         to_codes = back[..., None] * net.filters[:, tap].T

@@ -144,6 +144,27 @@ def test_the_byte_network_learns_from_labels():
     assert ((scores >= 0.5) == np.repeat([True, False], 50)).mean() > 0.95
 
 
+def byte_scores(net, texts):
+    offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+    return quality_network.probability(net, np.frombuffer(b"".join(texts), np.uint8), offsets)
+
+
+def test_a_text_scores_the_same_alone_and_between_others():
+    net = quality_network.Network.random(5)
+    texts = [b"", b"a", b"#### ####", b"", prose(20, 30_000).encode(), b"zz", *(prose(s, s % 5).encode() for s in range(40)), b""]
+    alone = [byte_scores(net, [t])[0] for t in texts]
+    assert byte_scores(net, texts) == pytest.approx(alone, abs=1e-5)
+    assert byte_scores(net, texts[::-1]) == pytest.approx(alone[::-1], abs=1e-5)
+
+
+def test_slopes_do_not_depend_on_the_order_of_texts():
+    net, texts = quality_network.Network.random(5), [prose(s, s % 4).encode() for s in range(24)]
+    labels, weight = np.arange(24, dtype=np.float32) % 2, np.ones(24, np.float32)
+    one = quality_network._gradient(net, texts, labels, weight)
+    other = quality_network._gradient(net, texts[::-1], labels[::-1], weight)
+    assert all(one[n] == pytest.approx(other[n], abs=1e-5) for n in one)
+
+
 def test_words_in_their_usual_order_are_likelier(spark):
     usual = " ".join(["red green blue black white"] * 40)
     mixed = usual.split()

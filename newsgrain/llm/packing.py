@@ -57,6 +57,11 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """The file's added tokens, which stay whole wherever a text spells them."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+
+
 def read_text(spark, path: str) -> str:
     """A small file from any storage Spark reads, or from this machine."""
     if os.path.isfile(path):
@@ -74,16 +79,18 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 1024) -> Da
     """
     spark = documents.sparkSession
     ship_package(spark)
-    ranks = spark.sparkContext.broadcast(byte_ranks(read_text(spark, tokenizer)))
+    vocabulary = read_text(spark, tokenizer)
+    ranks = spark.sparkContext.broadcast((byte_ranks(vocabulary), added_tokens(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        merged, added = ranks.value
+        encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merged, special_tokens=added)
         for batch in blocks(batches):
             row_of, piece_of, starts, pieces = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     row_of.append(row)

@@ -134,6 +134,16 @@ def test_pieces_hold_the_tokenizer_ids(odd):
     assert all(p["length"] == 1024 for p in pieces[1:])
 
 
+def test_added_tokens_inside_a_text_stay_whole(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>\n\n x  <|endoftext|>", "a<|endoftext|>b <|endoftext", "it's  <|endoftext|>  's"]
+    pieces = packing.token_pieces(table(spark, list(enumerate(texts))), path).orderBy("doc_id").collect()
+    assert [p["ids"][:-1] for p in pieces] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_the_byte_network_learns_from_labels():
     good, bad = [prose(s).encode() for s in range(150)], [prose(s).replace(" ", "## ").encode() for s in range(150)]
     labels = np.repeat([1.0, 0.0], 100).astype(np.float32)

@@ -5,9 +5,9 @@ the sum of squared piece lengths), and every piece uses some of each. Pieces are
 placed from the longest to the shortest. Each goes where all three still suffice, to
 the sequence whose remaining capacities suit it best.
 
-Tokenizing and packing both run in parallel: pieces are dealt into groups of bounded
-size, and every group is packed by itself, at the cost of at most one half-empty
-sequence a group.
+Tokenizing and packing both run in parallel: pieces that fill a sequence get one where
+they lie. The shorter ones are dealt into groups of bounded size, and every group is
+packed by itself, at the cost of at most one half-empty sequence a group.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ TOKENIZER = "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 2
 GROUP = 20_000
+# Sequences of one full piece are numbered from here, beyond those of all groups.
+FULL = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = GROUP,
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    groups = max(1, -(-pieces.where(F.col("length") < capacity.tokens).count() // group))
+    short = pieces.where(F.col("length") < capacity.tokens)
+    full = pieces.where(F.col("length") >= capacity.tokens)
+    groups = max(1, -(-short.count() // group))
     columns = pieces.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +178,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group: int = GROUP,
         yield from table.to_batches(max_chunksize=10_000)
 
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
-    dealt = pieces.repartition(groups, F.xxhash64("doc_id", "piece", "length"))
-    return dealt.mapInArrow(run, schema).select(*columns, "sequence_id", "offset")
+    dealt = short.repartition(groups, F.xxhash64("doc_id", "piece", "length"))
+    alone = full.withColumn("sequence_id", F.lit(FULL) + F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    return dealt.mapInArrow(run, schema).select(*columns, "sequence_id", "offset").unionByName(alone)
 
 
 def packed_documents(documents: DataFrame, tokenizer: str, capacity: Capacity = Capacity()) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsgrain.llm import (
     decontaminate,
@@ -123,6 +124,17 @@ def test_sequences_respect_every_capacity():
             assert [at for at, _ in places] == [sum(size for _, size in places[:k]) for k in range(len(places))]
 
 
+def test_full_pieces_are_not_brought_together(spark):
+    pieces = spark.range(0, 400, 1, 8).selectExpr("id AS doc_id", "0 AS piece", "IF(id % 10 = 0, 100L, 1024L) AS length")
+    rows = packing.pack(pieces).withColumn("task", F.spark_partition_id()).collect()
+    full, short = [r for r in rows if r["length"] == 1024], [r for r in rows if r["length"] == 100]
+    assert (len(full), len(short)) == (360, 40)
+    assert max(Counter(r["task"] for r in full).values()) <= 50
+    assert len({r["sequence_id"] for r in full}) == 360 and {r["offset"] for r in full} == {0}
+    assert Counter(r["sequence_id"] for r in short).most_common(1)[0][1] == 10
+    assert not {r["sequence_id"] for r in full} & {r["sequence_id"] for r in short}
+
+
 def test_pieces_hold_the_tokenizer_ids(odd):
     from tokenizers import Tokenizer
 

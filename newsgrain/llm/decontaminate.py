@@ -24,7 +24,8 @@ WINDOW = 10
 BLOCK_WINDOWS = 400_000
 _FILTER_BITS = np.uint64((1 << 20) - 1)
 
-HITS = "doc_id long, text string, spans array<struct<start: long, end: long>>, items array<string>, n_words long"
+SPANS = "array<struct<start: long, end: long>>"
+HITS = f"doc_id long, text string, spans {SPANS}, items array<string>, n_words long"
 
 
 class WindowIndex:
@@ -113,7 +114,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     spark = documents.sparkSession
     ship_package(spark)
     found = documents.select(
-        "doc_id", "text", F.lit(None).cast("array<struct<start: long, end: long>>").alias("spans"),
+        "doc_id", "text", F.lit(None).cast(SPANS).alias("spans"),
         F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("n_words"),
     )
     for part, index in enumerate(benchmark_indexes(benchmark, window, block_windows)):
@@ -131,21 +132,29 @@ def _scan(batches: Iterator[pa.RecordBatch], lookup: list) -> Iterator[pa.Record
         hit, items = find_hits(words, lookup)
         spans, named = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
         for row, met in items.items():
-            first, last = words.first[row], words.first[row + 1]
-            inside = hit[first:last]
-            for old in spans[row] or ():
-                inside[old["start"]:old["end"]] = True
-            spans[row] = [{"start": s, "end": e} for s, e in runs(inside)]
+            spans[row] = joined(spans[row], hit[words.first[row]:words.first[row + 1]])
             named[row] = sorted({*named[row], *met})
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "text": batch.column("text"),
-            "spans": pa.array([x or [] for x in spans], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
+            "spans": span_array(spans),
             "items": pa.array(named, pa.list_(pa.string())),
             "n_words": np.diff(words.first),
         })
 
 
+def joined(spans: list[dict] | None, inside: np.ndarray) -> list[dict]:
+    """A text's earlier spans together with its marked words."""
+    for old in spans or ():
+        inside[old["start"]:old["end"]] = True
+    return [{"start": s, "end": e} for s, e in runs(inside)]
+
+
+def span_array(spans: list[list[dict] | None]) -> pa.Array:
+    """Spans of several texts as a column."""
+    return pa.array([x or [] for x in spans], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+
+
 def runs(marked: np.ndarray) -> list[tuple[int, int]]:
     """[start, end) of every run of marked places."""
     change = np.flatnonzero(np.diff(np.concatenate(([0], marked.astype(np.int8), [0]))))
@@ -157,42 +166,62 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     """The documents, all columns kept, without those that hold a benchmark window.
 
     With `spans_only` every document stays and loses just the words in such
-    windows (its n_chars, if there, then counts what is left). Rows without a hit
-    are returned unchanged, null texts too.
+    windows (its n_chars, if there, then counts what is left). All windows are found
+    in the whole text before anything is cut. Rows without a hit are returned
+    unchanged, null texts too.
     """
     ship_package(documents.sparkSession)
+    schema, spans = documents.schema, "_".join(["spans", *documents.columns])
+    if spans_only:
+        documents = documents.withColumn(spans, F.lit(None).cast(SPANS))
+    step = _marked if spans_only else _clean
     for index in benchmark_indexes(benchmark, window, block_windows):
         shared = documents.sparkSession.sparkContext.broadcast(index.lookup())
-        documents = documents.mapInArrow(
-            lambda batches, shared=shared: _removed(batches, shared.value, spans_only), documents.schema
-        )
-    return documents
+        documents = documents.mapInArrow(lambda batches, shared=shared: step(batches, shared.value), documents.schema)
+    return documents.mapInArrow(_cut, schema) if spans_only else documents
 
 
-def _removed(batches: Iterator[pa.RecordBatch], lookup: list, spans_only: bool) -> Iterator[pa.RecordBatch]:
+def _clean(batches: Iterator[pa.RecordBatch], lookup: list) -> Iterator[pa.RecordBatch]:
+    """The rows without a hit."""
     for batch in blocks(batches):
-        column = batch.column("text")
-        words = split_words(column, ALPHANUMERIC, lower=True)
+        _, items = find_hits(split_words(batch.column("text"), ALPHANUMERIC, lower=True), lookup)
+        yield batch.filter(pa.array(~np.isin(np.arange(len(batch)), list(items))))
+
+
+def _marked(batches: Iterator[pa.RecordBatch], lookup: list) -> Iterator[pa.RecordBatch]:
+    """All rows, with the hits added to the spans in the last column."""
+    for batch in blocks(batches):
+        words = split_words(batch.column("text"), ALPHANUMERIC, lower=True)
         hit, items = find_hits(words, lookup)
-        if not spans_only:
-            yield batch.filter(pa.array(~np.isin(np.arange(len(batch)), list(items))))
-            continue
-        texts = column.to_pylist() if items else None
-        _, offsets = text_bytes(column)
+        last = batch.num_columns - 1
+        spans = batch.column(last).to_pylist()
         for row in items:
-            data, first = texts[row].encode(), words.first[row]
-            base = int(offsets[row])
-            kept, at = [], 0
-            for start, end in runs(hit[first:words.first[row + 1]]):
-                kept.append(data[at:int(words.starts[first + start]) - base])
-                at = int(words.ends[first + end - 1]) - base
-            texts[row] = b"".join([*kept, data[at:]]).decode()
-        if items:
+            spans[row] = joined(spans[row], hit[words.first[row]:words.first[row + 1]])
+        yield batch.set_column(last, batch.schema.names[last], span_array(spans))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows without the words in the spans of the last column, and without that column."""
+    for batch in blocks(batches):
+        last = batch.num_columns - 1
+        spans = {row: found for row, found in enumerate(batch.column(last).to_pylist()) if found}
+        batch = batch.select(list(range(last)))
+        if spans:
+            column = batch.column("text")
+            words, (_, offsets) = split_words(column, ALPHANUMERIC, lower=True), text_bytes(column)
+            texts = column.to_pylist()
+            for row, found in spans.items():
+                data, first, base = texts[row].encode(), words.first[row], int(offsets[row])
+                kept, at = [], 0
+                for span in found:
+                    kept.append(data[at:int(words.starts[first + span["start"]]) - base])
+                    at = int(words.ends[first + span["end"] - 1]) - base
+                texts[row] = b"".join([*kept, data[at:]]).decode()
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, column.type))
             place = batch.schema.get_field_index("n_chars")
             if place >= 0:
                 counts = batch.column("n_chars").to_pylist()
-                for row in items:
+                for row in spans:
                     counts[row] = len(texts[row])
                 batch = batch.set_column(place, "n_chars", pa.array(counts, batch.schema.field(place).type))
         yield batch

@@ -99,6 +99,18 @@ def test_benchmark_passages_are_found_in_parts_and_cut_out(spark):
     assert [r["doc_id"] for r in decontaminate.remove_contaminated(documents, items).collect()] == [3]
 
 
+def test_overlapping_passages_are_cut_whole_in_one_part_or_several(spark):
+    words = prose(12, 20).split()
+    items = spark.createDataFrame([(1, " ".join(words[:12])), (2, " ".join(words[8:]))], "item_id long, text string")
+    documents = table(spark, [(1, f"Start {' '.join(words)} end"), (2, None), (3, prose(9))])
+    for block_windows in (1, 1000):
+        cut = decontaminate.remove_contaminated(documents, items, spans_only=True, block_windows=block_windows)
+        assert cut.columns == documents.columns
+        assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in cut.collect()} == {
+            1: ("Start  end", 10), 2: (None, 0), 3: (prose(9), len(prose(9)))
+        }
+
+
 def test_known_contents_are_not_scanned_again(spark, tmp_path):
     # An invented credential.
     rows = table(spark, [(1, "x password = hunter2222 y"), (2, "x password = hunter2222 y"), (3, "token: abc")])

@@ -90,8 +90,10 @@ class WordEncoder:
         return b"".join([known(word) or self._word(word) for word in text.encode().split()])
 
 
-# A Python worker keeps its encoder, with the words it knows, from task to task.
-word_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps the words it knows from task to task."""
+    return WordEncoder(vocabulary)
 
 
 def _binned(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ def main(argv=None) -> None:
     parser.add_argument("--source", required=True, help="CSV export file or folder")
     parser.add_argument("--root", required=True, help="output root for raw zone, clean table, marts and exports")
     parser.add_argument("--lexicon", required=True, help="Parquet table (word, lemma)")
+    parser.add_argument("--stop-words", help="Parquet table (word) of further lemmas to leave out of the keyword mart")
     parser.add_argument("--jdbc-url", help="target database; omitted: an in-process embedded database")
     parser.add_argument("--jdbc-driver", help="JDBC driver class of the target database")
     parser.add_argument("--jdbc-user")
@@ -42,7 +43,7 @@ def main(argv=None) -> None:
         url, props = embedded_database_url("newsgrain"), EMBEDDED_DRIVER
     lexicon = spark.read.parquet(args.lexicon)
     summary = run_pipeline(spark, args.source, args.root, lexicon, url, props, args.database, restart=args.restart,
-                           only=args.only)
+                           only=args.only, stop_words=spark.read.parquet(args.stop_words) if args.stop_words else None)
     summary.show(truncate=False)
 
 

@@ -92,7 +92,7 @@ def delivery_lag(clean: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     )
 
 
-def _updated_urls(versions: DataFrame) -> DataFrame:
+def updated_urls(versions: DataFrame) -> DataFrame:
     """The urls a feed updates, broadcast when provably small (one row per url)."""
     return bounded_broadcast(versions.select("url"))
 
@@ -100,7 +100,7 @@ def _updated_urls(versions: DataFrame) -> DataFrame:
 def unchanged_urls(target: DataFrame, versions: DataFrame) -> DataFrame:
     """(url) of versions whose url has one target row, equal to the version in every column."""
     content = F.sha2(F.to_json(F.struct(*ARTICLE_COLUMNS), {"ignoreNullFields": "false"}), 256)
-    stored = target.join(_updated_urls(versions), "url", "left_semi").select("url", content.alias("stored"))
+    stored = target.join(updated_urls(versions), "url", "left_semi").select("url", content.alias("stored"))
     return (
         stored.join(versions.select("url", content.alias("delivered")), "url")
         .groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.bool_and(F.col("stored") == F.col("delivered")).alias("same"))
@@ -116,13 +116,13 @@ def merge_feed(target: DataFrame, versions: DataFrame) -> DataFrame:
     bound, so the clean table is not shuffled); new urls are inserted.
     """
     updated = versions.select(*ARTICLE_COLUMNS)
-    kept = target.join(_updated_urls(versions), "url", "left_anti").select(*ARTICLE_COLUMNS)
+    kept = target.join(updated_urls(versions), "url", "left_anti").select(*ARTICLE_COLUMNS)
     return kept.unionByName(updated)
 
 
 def touched_months(target: DataFrame, versions: DataFrame) -> DataFrame:
     """(year, month) of every target row replaced and every version inserted."""
-    replaced = target.join(_updated_urls(versions), "url", "left_semi").select("year", "month")
+    replaced = target.join(updated_urls(versions), "url", "left_semi").select("year", "month")
     return replaced.unionByName(versions.select("year", "month")).distinct()
 
 

@@ -15,11 +15,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgrain.operators import calendar, graph, learn, similarity, sketches, volume
+from newsgrain.operators import (
+    calendar,
+    graph,
+    learn,
+    lemma_rules,
+    neighbours,
+    phrases,
+    search,
+    shifts,
+    similarity,
+    sketches,
+    volume,
+)
 from newsgrain.operators import clean as cleaning
 from newsgrain.operators import feed as feeds
 from newsgrain.operators import keywords as kw
-from newsgrain.plans import incremental, jobs, publish
+from newsgrain.plans import history, incremental, jobs, publish, revisions
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
 from newsgrain.sources import catalog
@@ -45,6 +57,11 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "lexicon")
 
 
+def themed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles of the second export, whose headlines follow themes."""
+    return cleaning.clean_articles(require_columns(load(spark, data_dir, "articles_themed"), RAW_COLUMNS, "articles_themed"))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's extra stop words (word)."""
     return load(spark, data_dir, "stop_words")
@@ -214,6 +231,11 @@ def topic_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days with one level of volume, overall and for every rubric."""
+    return shifts.volume_shifts(clean_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- keywords
 
 
@@ -296,6 +318,53 @@ def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.unknown_words(clean_rows(spark, data_dir), lexicon(spark, data_dir))
 
 
+def guess_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas for headline words the dictionary lacks, and for held-out words to judge the guesses by.
+
+    Words whose lemma begins with one of three letters are kept out of the rules (part
+    'test'). The guesses for unknown words are stored as a dictionary for the keyword
+    mart, next to the share of held-out words guessed right.
+    """
+    folder = new_run_folder(spark, "guessed-lemmas")
+    lex = lexicon(spark, data_dir)
+    held_out = F.left("lemma", F.lit(1)).isin("к", "м", "т")
+    unknown = kw.unknown_words(clean_rows(spark, data_dir), lex).select("word", F.lit("unknown").alias("part")).distinct()
+    words = unknown.unionByName(lex.where(held_out).select("word", F.lit("test").alias("part")))
+    write_table(words, f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    guesses = words.join(lemma_rules.guess_lemmas(words, lex.where(~held_out)), "word").select("word", "part", "lemma")
+    write_table(guesses, f"{folder}/guesses")
+    guesses = spark.read.parquet(f"{folder}/guesses")
+    write_table(guesses.where("part = 'unknown'").select("word", "lemma"), f"{folder}/dictionary")
+    write_table(lemma_rules.share_right(guesses, lex), f"{folder}/accuracy")
+    return guesses
+
+
+def headline_phrases_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed phrases of each year's headlines, and how far each exceeds chance."""
+    return phrases.headline_phrases(themed_rows(spark, data_dir), lexicon(spark, data_dir))
+
+
+def nearest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten lemmas closest to each frequent headline lemma, from stored vectors."""
+    folder = new_run_folder(spark, "lemma-vectors")
+    write_table(neighbours.lemma_vectors(themed_rows(spark, data_dir), lexicon(spark, data_dir)), folder)
+    return neighbours.nearest_lemmas(spark.read.parquet(folder))
+
+
+# ---------------------------------------------------------------- search
+
+
+SEARCHES = ("цены на рынке", "выборы власти", "погода в городе", "рост компании")
+
+
+def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the distinct articles, store the index, and answer four word searches from it."""
+    folder = new_run_folder(spark, "search-index")
+    lex = lexicon(spark, data_dir)
+    search.build_index(cleaning.distinct_articles(clean_rows(spark, data_dir)), lex, folder)
+    return search.search(spark, folder, SEARCHES, lex)
+
 
 # ---------------------------------------------------------------- storage and publication
 
@@ -437,6 +506,23 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_monthly(spark, layout.clean, touched, mart)
 
 
+def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every article, from the archive and the deliveries, with its validity."""
+    folder = new_run_folder(spark, "history")
+    history.start_history(clean_rows(spark, data_dir), folder)
+    history.add_deliveries(feed(spark, data_dir), folder)
+    return history.read_history(spark, folder)
+
+
+def mart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the stored marts that merging the deliveries changes, old and new."""
+    layout = stored_marts(spark, data_dir, "revisions")
+    versions = feeds.current_versions(feeds.clean_feed(feed(spark, data_dir))).checkpoint()
+    write_table(revisions.signed_changes(clean_rows(spark, data_dir), versions), f"{layout.root}/changes")
+    marts = {name: jobs.read_mart(spark, layout, name) for name in layout.marts()}
+    return revisions.mart_revisions(marts, spark.read.parquet(f"{layout.root}/changes"), lexicon(spark, data_dir))
+
+
 # ---------------------------------------------------------------- estimates and similarity
 
 
@@ -532,6 +618,8 @@ def _summary_sql(label: str, names) -> str:
     )
 
 
+SEARCH_ARTICLES_SQL = search.search_sql(SEARCHES)
+
 VOLUME_MARTS_SQL = _summary_sql("mart", ["monthly_total", "topic_monthly", "seasonality"])
 
 EXPORT_MARTS_CSV_SQL = _summary_sql("mart", list(_MART_SQL))

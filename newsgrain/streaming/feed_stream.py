@@ -54,8 +54,8 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
-         state_partitions: int | None = None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Start a query on `checkpoint`.
 
     state_partitions sets how many partitions the query's shuffles and state
@@ -102,7 +102,7 @@ def start_clean_feed(spark: SparkSession, source: str, clean_out: str, quarantin
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
         batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now, spark, state_partitions)
+    return start_query(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now, spark, state_partitions)
 
 
 def read_clean_feed(spark: SparkSession, clean_out: str) -> DataFrame:
@@ -177,7 +177,7 @@ def start_monthly_total(spark: SparkSession, source: str, out: str, checkpoint:
     changes = _version_changes(_clean_stream(spark, source, max_files_per_trigger), [_YEAR, _MONTH])
     counts = changes.groupBy("year", "month").agg(F.sum("sign").cast("bigint").alias("articles"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now, spark, state_partitions)
+    return start_query(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def start_topic_monthly(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -191,7 +191,7 @@ def start_topic_monthly(spark: SparkSession, source: str, out: str, checkpoint:
         .agg(F.sum("sign").cast("bigint").alias("articles"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now, spark, state_partitions)
+    return start_query(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def start_keywords_year(spark: SparkSession, source: str, lexicon: DataFrame, out: str, checkpoint: str,
@@ -214,7 +214,7 @@ def start_keywords_year(spark: SparkSession, source: str, lexicon: DataFrame, ou
         .agg(F.sum("sign").cast("bigint").alias("freq"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    return _run(writer, checkpoint, available_now, spark, state_partitions)
+    return start_query(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def read_counts(spark: SparkSession, out: str, columns: Sequence[str], measure: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("articles_raw", "article_feed", "lexicon", "stop_words")
+INPUT_TABLES = ("articles_raw", "article_feed", "articles_themed", "lexicon", "stop_words")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,14 +4,18 @@ import datetime as dt
 
 import pytest
 
+from compare import rows_of
 from newsgrain.operators.components import connected_components
 from newsgrain.operators.graph import keyword_components
 from newsgrain.operators.learn import volume_forecast
 from newsgrain.plans import incremental, jobs
 from newsgrain.plans.layout import Layout
-from newsgrain.plans.pipeline import open_run, source_files
+from newsgrain.plans.pipeline import CHAIN, Settings, finished_stages, run_pipeline, stage_inputs
+from newsgrain.plans.publish import EMBEDDED_DRIVER, embedded_database_url
 from newsgrain.schemas import FEED_SCHEMA, RAW_SCHEMA
 from newsgrain.sources import catalog
+from newsgrain.sources.csv import write_csv
+from newsgrain.sources.jdbc import read_jdbc
 from newsgrain.streaming import feed_stream
 
 
@@ -65,16 +69,66 @@ def test_a_merge_stopped_in_the_swap_is_finished_by_the_next(spark, stored, tmp_
 
 
 def test_finished_stages_count_only_for_the_same_files(spark, tmp_path):
-    source, layout = tmp_path / "export", Layout(str(tmp_path / "root"))
+    source = tmp_path / "export"
     source.mkdir()
     (source / "one.csv").write_text("url\n")
-    files = source_files(spark, str(source))
-    run, done = open_run(spark, layout, files)
-    assert open_run(spark, layout, files) == (run, done)
+    given = Settings(str(source), None, "jdbc:none")
+    first = stage_inputs(spark, CHAIN[0], given, {})
+    assert stage_inputs(spark, CHAIN[0], given, {}) == first
     (source / "two.csv").write_text("url\n")
-    other = source_files(spark, str(source))
-    assert other != files
-    assert open_run(spark, layout, other)[0] != run
+    other = stage_inputs(spark, CHAIN[0], given, {})
+    assert other != first
+    assert stage_inputs(spark, CHAIN[1], given, {"land": first}) != stage_inputs(spark, CHAIN[1], given, {"land": other})
+
+
+@pytest.fixture
+def chain(spark, tmp_path):
+    """Run the chain over a small export; keyword arguments replace what it is given."""
+    rows = [article("a", "2020-05-01", "Красная звезда"), article("b", "2021-02-03", "Звезда упала")]
+    source = str(tmp_path / "export")
+    write_csv(spark.createDataFrame(rows, RAW_SCHEMA), source, header=True)
+    given = {
+        "source": source, "root": str(tmp_path / "root"), "jdbc_url": embedded_database_url(f"chain_{tmp_path.name}"),
+        "jdbc_properties": EMBEDDED_DRIVER, "lexicon": spark.createDataFrame([("красная", "красный")], "word string, lemma string"),
+    }
+    return lambda **changed: run_pipeline(spark, **(given | changed))
+
+
+def lemmas(spark, tmp_path):
+    return {r["lemma"] for r in jobs.read_mart(spark, Layout(str(tmp_path / "root")), "keywords_year").collect()}
+
+
+def test_a_rerun_follows_every_changed_setting(spark, chain, tmp_path, monkeypatch):
+    chain()
+    assert lemmas(spark, tmp_path) == {"красный", "звезда", "упала"}
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "clean_job", None)
+        chain()
+        chain(lexicon=spark.createDataFrame([("упала", "упасть")], "word string, lemma string"))
+        assert lemmas(spark, tmp_path) == {"красная", "звезда", "упасть"}
+        chain(stop_words=spark.createDataFrame([("звезда",)], "word string"))
+        assert lemmas(spark, tmp_path) == {"красный", "упала"}
+        other = embedded_database_url(f"other_{tmp_path.name}")
+        chain(jdbc_url=other)
+        assert read_jdbc(spark, other, "keywords_year", EMBEDDED_DRIVER).count() == 4
+
+
+def test_one_stage_alone_needs_only_what_it_reads(spark, chain, tmp_path):
+    with pytest.raises(FileNotFoundError, match="stage keywords needs .*clean; run stage clean first"):
+        chain(only="keywords")
+    chain()
+    marts = rows_of(chain(only="keywords", source="/no/such/export").collect())
+    assert rows_of(chain(only="keywords", source="/no/such/export").collect()) == marts
+
+
+def test_a_stage_that_stopped_runs_again(spark, chain, tmp_path, monkeypatch):
+    chain()
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "keywords_job", None)
+        with pytest.raises(TypeError):
+            chain(restart=True)
+    assert "keywords" not in finished_stages(spark, Layout(str(tmp_path / "root")))
+    assert {r["output"] for r in chain().collect()} >= {"clean", "keywords_year"}
 
 
 def test_an_export_without_a_usable_row_gives_an_empty_table(spark, tmp_path):

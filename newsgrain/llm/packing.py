@@ -82,17 +82,26 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 1024) -> Da
     spark = documents.sparkSession
     ship_package(spark)
     vocabulary = read_text(spark, tokenizer)
-    ranks = spark.sparkContext.broadcast((byte_ranks(vocabulary), added_tokens(vocabulary)))
+    shared = spark.sparkContext.broadcast((byte_ranks(vocabulary), added_tokens(vocabulary), vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
-        merged, added = ranks.value
+        merged, added, whole = shared.value
         encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merged, special_tokens=added)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoder.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                # Its pattern search gives up on white space without end; the slower library does not.
+                return np.array(Tokenizer.from_str(whole).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for batch in blocks(batches):
             row_of, piece_of, starts, pieces = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
+                ids = np.append(encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     row_of.append(row)

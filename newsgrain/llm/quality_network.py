@@ -15,7 +15,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgrain.llm.words import blocks, text_bytes
@@ -26,6 +26,10 @@ STEP, TAPS = 4, 4
 CODES, FILTERS = 8, 32
 # Most labelled texts used for fitting, half of them (if there are enough) of each label.
 SAMPLE = 3000
+# Bytes of text used for fitting; the longest sampled texts beyond that are left out.
+SAMPLE_BYTES = 1 << 27
+# Rows that fitting looks at together, so that memory does not follow the longest text.
+PART = 1 << 18
 THRESHOLD = 0.3
 
 
@@ -62,7 +66,8 @@ def chunked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     rows = np.maximum(-(-lengths // STEP), 1) + TAPS - 1
     first = np.concatenate(([0], np.cumsum(rows)))
     out = np.full(first[-1] * STEP, 256, dtype=np.int16)
-    out[np.arange(len(data)) + np.repeat(first[:-1] * STEP - offsets[:-1], lengths)] = data
+    for row, start, end in zip(first.tolist(), offsets.tolist(), offsets[1:].tolist(), strict=False):
+        out[row * STEP:row * STEP + end - start] = data[start:end]
     return out.reshape(-1, STEP), first
 
 
@@ -120,9 +125,18 @@ def _gradient(net: Network, texts: list[bytes], labels: np.ndarray, weight: np.n
     """Mean slopes of the loss; only each filter's strongest chunk in a text matters."""
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
     rows, first = chunked(np.frombuffer(b"".join(texts), np.uint8), offsets)
-    found = responses(net, rows)
-    best = np.stack([a + found[a:b - (TAPS - 1)].argmax(axis=0) for a, b in zip(first, first[1:], strict=False)])
-    strongest = np.maximum(np.take_along_axis(found, best, axis=0), 0)
+    best = np.repeat(first[:-1, None], FILTERS, axis=1)
+    strongest = np.full(best.shape, -np.inf, np.float32)
+    for start in range(0, len(rows), PART):
+        found = responses(net, rows[start:start + PART + TAPS - 1])[:PART]
+        for text, (a, b) in enumerate(zip(first[:-1].tolist(), (first[1:] - (TAPS - 1)).tolist(), strict=True)):
+            low, high = max(a - start, 0), min(b - start, len(found))
+            if low < high:
+                place = found[low:high].argmax(axis=0)
+                response = np.take_along_axis(found[low:high], place[None], axis=0)[0]
+                best[text] = np.where(response > strongest[text], start + low + place, best[text])
+                strongest[text] = np.maximum(response, strongest[text])
+    strongest = np.maximum(strongest, 0)
     score = 1 / (1 + np.exp(-(strongest @ net.weights + net.bias[0])))
     error = ((score - labels) * weight / len(texts)).astype(np.float32)
     back = error[:, None] * net.weights * (strongest > 0)
@@ -139,9 +153,11 @@ def _gradient(net: Network, texts: list[bytes], labels: np.ndarray, weight: np.n
     return slopes
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> Network:
     """Fit on at most `sample` labelled documents, chosen by a hash of their ids.
 
+    Of these, the shortest are used, as many as `sample_bytes` hold; texts are never cut.
+
     labels: (doc_id, label) with label 0 or 1. The share of label 1 is counted over
     all of them. Without both labels the network says what the share says.
     """
@@ -152,9 +168,11 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
         chosen = part if chosen is None else chosen.unionByName(part)
+    by_size = Window.orderBy(F.octet_length("text"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     found = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toArrow()
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+        .withColumn("upto", F.sum(F.octet_length("text").cast("long")).over(by_size)).where(F.col("upto") <= sample_bytes)
+        .orderBy("doc_id", "text").toArrow()
     )
     values = found.column("label").to_numpy().astype(np.float32)
     if len(set(values.tolist())) < 2:

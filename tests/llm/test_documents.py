@@ -227,3 +227,20 @@ def test_every_word_has_its_own_count(spark):
         results.append([r["log_likelihood"] for r in scored.orderBy("doc_id").collect()])
     assert results[0] == pytest.approx(results[1])
     assert results[0][0] > results[0][1] + 3
+
+
+def test_slopes_are_the_same_in_small_parts(monkeypatch):
+    net, texts = quality_network.Network.random(5), [prose(s, 40 * (s % 4)).encode() for s in range(12)]
+    labels, weight = np.arange(12, dtype=np.float32) % 2, np.ones(12, np.float32)
+    whole = quality_network._gradient(net, texts, labels, weight)
+    monkeypatch.setattr(quality_network, "PART", 37)
+    parts = quality_network._gradient(net, texts, labels, weight)
+    assert all(np.allclose(whole[name], parts[name], atol=1e-5) for name in whole)
+
+
+def test_the_longest_labelled_texts_are_left_out_of_a_full_sample(spark):
+    documents = table(spark, [(i, prose(i, 20)) for i in range(20)] + [(20, "z" * 50_000)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(21)], "doc_id long, label int")
+    bounded = quality_network.fit_on_labels(documents, labels, sample_bytes=10_000)
+    without = quality_network.fit_on_labels(documents.where("doc_id < 20"), labels, sample_bytes=10_000)
+    assert np.allclose(bounded.weights, without.weights)

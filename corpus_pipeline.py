@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; data_dir holds the
-side tables (labels, benchmark). Every stage's result is stored and read again, so a
-stage never runs twice and a failed run loses one stage at most.
+side tables (labels, benchmark). Every stage's result is stored and read again, so later
+stages never repeat earlier ones, also when executors are lost. A new run starts afresh.
 """
 
 from __future__ import annotations

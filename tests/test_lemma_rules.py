@@ -7,7 +7,7 @@ WORD = "word string, lemma string"
 
 
 def test_forms_of_a_new_word_agree(spark):
-    known = [(stem + end, stem + "а") for stem in ("рыб", "гор", "вод") for end in ("а", "ы", "у", "ами")]
+    known = [(stem + end, stem + "а") for stem in ("рыб", "гор", "трав") for end in ("а", "ы", "у", "ами")]
     known += [(stem + end, stem) for stem in ("стол", "куст") for end in ("", "ы", "у", "ами", "ом")]
     new = [(stem + end,) for stem, ends in (("ламп", ("а", "ы", "у", "ами")), ("сад", ("", "ы", "у", "ом"))) for end in ends]
     words = spark.createDataFrame([*new, new[0], (None,), ("",)], "word string")

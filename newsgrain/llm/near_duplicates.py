@@ -9,9 +9,10 @@ the hopeless ones; the rest are confirmed on their full shingle sets.
 
 Groups stay linear in size. Texts with one shingle set are handled once. In each band
 bucket every text first meets only the bucket's first text; what that already joins
-needs no more comparison. Texts of a small bucket that are still in different groups are
-compared with each other. Large buckets come from templates, whose pages share much but
-not enough; there, only texts that share one of their rarest shingles meet.
+needs no more comparison, and only texts of a bucket still in different groups are
+compared with each other, in blocks of bounded size. Large buckets come from templates,
+whose pages share much but not enough; pages that share none of their rarest shingles
+with another group leave them first.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, LIMIT = 1.02, 20.0, 65_534
 # A likelihood estimate this far (over four standard errors) under the threshold is final.
 MARGIN = 0.1
-# Texts of a bucket that are all compared with each other.
 BLOCK = 256
 # A shingle with more than one in HOT of all occurrences is handled apart.
 HOT = 1000
@@ -199,41 +199,59 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_between_groups(members: DataFrame, groups: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (a, b) among texts that share a bucket but not yet a group.
 
     Buckets that one group fills are done, and of buckets with the same texts one is
-    enough. The texts of a bucket of up to BLOCK texts all meet in one place. Only
-    shingle sets travel there; sketches are made again for texts that meet another.
+    enough. The others are cut into blocks of about BLOCK texts, and every two blocks
+    meet in one place, so a bucket of any size is compared whole with bounded memory.
+    Only shingle sets travel there; sketches are made again for texts that meet another.
     Pairs are compared where they meet; only links that join two groups are written.
     """
     placed = (
         members.join(groups, "node", "left")
         .select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     )
-    open_buckets = (
+    open_buckets = _open_buckets(placed).checkpoint()
+    large = open_buckets.where("cuts > 1").select("band")
+    crowded = placed.join(large, "band").checkpoint()
+    if not crowded.isEmpty():
+        able = _able_to_link(crowded.select("node", "n_shingles", "component").distinct(), documents)
+        rest = placed.join(open_buckets.where("cuts = 1"), "band", "left_semi")
+        placed = rest.unionByName(crowded.join(able, "node", "left_semi").select(rest.columns))
+        open_buckets = _open_buckets(placed)
+    met = placed.join(open_buckets, "band").checkpoint()
+    full = _full_sets(documents, met.select("node")).withColumn("n_shingles", F.size("shingles").cast("long"))
+    blocked = (
+        met.withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+        .join(full, ["node", "n_shingles"])
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
+                "node", "component", "n_shingles", "shingles")
+    )
+    return (
+        blocked.withColumn("run", F.xxhash64("band", "low", "high"))
+        .repartition("run").sortWithinPartitions("run", "node")
+        .mapInArrow(_compare_runs, "a long, b long").distinct()
+    )
+
+
+def _open_buckets(placed: DataFrame) -> DataFrame:
+    """(band, cuts): buckets with several groups, and into how many blocks their texts go."""
+    return (
         placed.groupBy("band")
         .agg(
             F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.bit_xor(F.xxhash64("node")).alias("texts_a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("texts_b"),
         )
         .where(F.col("low") != F.col("high"))
-        .groupBy("size", "texts_a", "texts_b").agg(F.min("band").alias("band")).select("band", "size")
+        .groupBy("size", "texts_a", "texts_b").agg(F.min("band").alias("band"))
+        .select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("cuts"))
     )
-    met = placed.join(open_buckets, "band").checkpoint()
-    small = met.where(F.col("size") <= BLOCK)
-    full = _full_sets(documents, small.select("node")).withColumn("n_shingles", F.size("shingles").cast("long"))
-    blocked = small.join(full, ["node", "n_shingles"]).select("band", "node", "component", "n_shingles", "shingles")
-    links = (
-        blocked.withColumn("run", F.xxhash64("band")).repartition("run").sortWithinPartitions("run", "node")
-        .mapInArrow(_compare_runs, "a long, b long").distinct()
-    )
-    large = met.where(F.col("size") > BLOCK).select("node", "n_shingles", "component").distinct().checkpoint()
-    return links if large.isEmpty() else links.unionByName(_links_by_rare_shingles(large, sets, documents))
 
 
-def _links_by_rare_shingles(texts: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """All links (a, b) between texts (node, n_shingles, component) of different groups.
+def _able_to_link(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node): those of the texts (node, n_shingles, component) that another group of them may link to.
 
     Put every set's shingles in one order, the rarest first. If two sets share 75 of 100
     shingles, one of the first seventh (and one more) of the smaller set is among the
@@ -268,25 +286,12 @@ def _links_by_rare_shingles(texts: DataFrame, sets: DataFrame, documents: DataFr
     quarter, seventh = beginning(SIMILARITY_PERCENT / 100), beginning(2 * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-12)
     keys = places.select("row", seventh.alias("early"), F.posexplode(F.slice("order", F.lit(1), quarter)).alias("at", "key"))
     keys = keys.where("key.times > 0").select("row", "key.shingle", (F.col("at") < F.col("early")).alias("early"))
-    keys.join(full.drop("shingles"), "row").write.parquet(f"{folder}/keys")
-    keys = spark.read.parquet(f"{folder}/keys")
-
-    # The largest group of a shingle meets the others there, but not itself.
-    groups = keys.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
-    groups = groups.groupBy("shingle").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"), F.max("early").alias("early")
-    )
-    met = keys.join(groups.where("groups > 1 AND early").select("shingle", "main"), "shingle")
-    met = met.select("shingle", "node", "n_shingles", "early", "component", (F.col("component") == F.col("main")).alias("inside"))
-
-    def meeting(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        a, b = smaller.where("early").alias("a"), larger.alias("b")
-        fits = (F.col("a.component") != F.col("b.component")) & (F.col("a.n_shingles") <= F.col("b.n_shingles"))
-        pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits & _sizes_allow("a.n_shingles", "b.n_shingles"))
-        return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-
-    pairs = meeting(met.where("NOT inside"), met).unionByName(meeting(met.where("inside"), met.where("NOT inside")))
-    return _confirmed(_likely(pairs.distinct(), sets), documents)
+    keys = keys.join(full.select("row", "node", "component"), "row")
+    shared = keys.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("early")
+    ).where("low != high AND early")
+    keys.join(shared.select("shingle"), "shingle").select("node").write.parquet(f"{folder}/able")
+    return spark.read.parquet(f"{folder}/able").distinct()
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +311,7 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _links(table: pa.Table) -> pa.RecordBatch:
     """Confirmed links between the groups in whole runs, none that earlier ones imply."""
-    column = {name: table.column(name).to_numpy() for name in ("run", "node", "component", "n_shingles")}
+    column = {name: table.column(name).to_numpy() for name in ("run", "low", "high", "own", "node", "component", "n_shingles")}
     longest = int(np.unique(column["run"], return_counts=True)[1].max(initial=0))
     shingles = table.column("shingles").combine_chunks()
     joined: dict[int, int] = {}
@@ -326,6 +331,8 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     meet = (column["component"][a] != column["component"][b]) & (
         100 * np.minimum(n_a, n_b) >= SIMILARITY_PERCENT * np.maximum(n_a, n_b)
     )
+    # Where two blocks meet, each block's own pairs are left to where it meets itself.
+    meet &= (column["low"][a] == column["high"][a]) | (column["own"][a] != column["own"][b])
     a, b = a[meet], b[meet]
     registers = np.zeros((len(table), REGISTERS), dtype=np.uint16)
     for row in np.unique(np.concatenate([a, b])).tolist():
@@ -383,7 +390,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     met = members.where(F.col("node") != F.col("first.node")).where(_sizes_allow("n_shingles", "first.n_shingles"))
     pairs = met.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_likely(pairs, sets), documents).checkpoint()
-    more = _links_between_groups(members, connected_components(links), sets, documents)
+    more = _links_between_groups(members, connected_components(links), documents)
     placed = rows.select("doc_id", *name).join(copies, name, "left")
     several = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("high")).where("a < high")
     same_id = placed.join(several, "doc_id").select("a", F.col("node").alias("b"))

@@ -227,7 +227,7 @@ SELECT t.year, t.month, t.topic, t.articles, t.articles / m.articles AS share
 FROM ({TOPIC_MONTHLY_SQL}) t JOIN ({MONTHLY_TOTAL_SQL}) m USING (year, month)
 """
 
-_FOLD = (
+FOLDED_TOPIC_SQL = (
     "trim(regexp_replace(lower({c}), '[\\t\\n\\x0B\\f\\r \\x{{0085}}\\x{{00A0}}\\x{{1680}}"
     "\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' ')"
 )
@@ -243,6 +243,6 @@ TOPIC_VARIANTS_AUDIT_SQL = f"""
 WITH tracked AS (SELECT unnest([{_TRACKED_SQL}]) AS tracked_topic),
 counts AS (SELECT topic, count(*) AS articles FROM ({CLEAN_ROWS_SQL}) GROUP BY topic)
 SELECT c.topic, t.tracked_topic, c.articles
-FROM counts c JOIN tracked t ON {_FOLD.format(c="c.topic")} = {_FOLD.format(c="t.tracked_topic")}
+FROM counts c JOIN tracked t ON {FOLDED_TOPIC_SQL.format(c="c.topic")} = {FOLDED_TOPIC_SQL.format(c="t.tracked_topic")}
 WHERE c.topic NOT IN ({_TRACKED_SQL})
 """

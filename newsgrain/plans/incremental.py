@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from newsgrain.operators import feed as feeds
 from newsgrain.operators import volume
 from newsgrain.schemas import ARTICLE_COLUMNS, ARTICLES_SCHEMA
-from newsgrain.sources.tables import read_stored, shared_root, write_table
+from newsgrain.sources.tables import is_stored, read_stored, shared_root, write_table
 
 
 NOTE_SCHEMA = "at long, state string, years array<int>"
@@ -49,7 +49,7 @@ def upsert_job(spark: SparkSession, clean_path: str, feed: DataFrame, staging_pa
     versions = feeds.current_versions(feeds.clean_feed(feed)).checkpoint()
     versions = versions.join(feeds.unchanged_urls(target, versions), "url", "left_anti").checkpoint()
     touched = feeds.touched_months(target, versions).checkpoint()
-    touched.write.mode("append").parquet(touched_path)
+    touched.withColumn("merge", F.lit(time.time_ns())).write.mode("append").parquet(touched_path)
     years = [r["year"] for r in touched.select("year").distinct().collect()]
     if not years:
         return
@@ -97,11 +97,18 @@ def read_monthly(spark: SparkSession, mart_path: str) -> DataFrame:
 def refresh_monthly(spark: SparkSession, clean_path: str, touched_path: str, mart_path: str) -> DataFrame:
     """Recount the touched months from the merged clean table and rewrite only their partitions.
 
+    Merges whose months were recounted are noted beside `touched_path` at the end, so each
+    refresh recounts only what later merges touched; one that stops early is repeated whole.
     Touched months are at most one row per calendar month, so they are joined
     as a broadcast; their years are also applied as a filter, which prunes the
     clean table's year partitions.
     """
-    touched = spark.read.parquet(touched_path).select("year", "month").distinct()
+    notes = f"{touched_path.rstrip('/')}-recounted"
+    merges = spark.read.parquet(touched_path).select("merge").distinct()
+    if is_stored(spark, notes):
+        merges = merges.join(spark.read.parquet(notes), "merge", "left_anti")
+    merges = merges.checkpoint()
+    touched = spark.read.parquet(touched_path).join(F.broadcast(merges), "merge").select("year", "month").distinct()
     years = [r["year"] for r in touched.select("year").distinct().collect()]
     merged = read_stored(spark, clean_path, ARTICLE_COLUMNS, ARTICLES_SCHEMA).where(F.col("year").isin(years))
     months = F.broadcast(touched)
@@ -110,4 +117,5 @@ def refresh_monthly(spark: SparkSession, clean_path: str, touched_path: str, mar
         "year", "month", F.coalesce(F.col("articles"), F.lit(0)).cast("bigint").alias("articles")
     )
     _dynamic_overwrite(refreshed, mart_path, ["year", "month"])
+    merges.coalesce(1).write.mode("append").parquet(notes)
     return read_monthly(spark, mart_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsgrain.operators import clean as cleaning
 from newsgrain.operators import keywords as kw
-from newsgrain.operators import volume
+from newsgrain.operators import repair, volume
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import ARTICLE_COLUMNS, ARTICLES_SCHEMA, MART_MEASURES, MART_SCHEMAS, RAW_COLUMNS
 from newsgrain.sources.tables import read_stored, require_columns, shared_root, write_table
@@ -84,6 +84,31 @@ def keywords_job(clean: DataFrame, lexicon: DataFrame, layout: Layout, stop_word
     write_table(kw.keywords_year(clean, lexicon, stop_words), layout.mart("keywords_year"))
 
 
+def repair_job(raw: DataFrame, folder: str) -> None:
+    """Store the repaired archive in `folder`/articles and what was mended in `folder`/repairs.
+
+    Both replace what an earlier run stored. repairs (repair, rows) counts the rows whose day
+    came from the url, those whose topic was respelled, and the repeats left out; its counts
+    read no bodies.
+    """
+    spark = raw.sparkSession
+    shared_root(spark)
+    rows = repair.dated_rows(require_columns(raw, RAW_COLUMNS, "archive export"))
+    respelled = repair.respelled_topics(rows).checkpoint()
+    mended = repair.with_one_spelling(rows, respelled).select(*ARTICLE_COLUMNS)
+    write_table(mended.distinct(), f"{folder}/articles", partition_by=["year"])
+    seen = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("recovered").alias("recovered")).first()
+    topics = respelled.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()["rows"]
+    stored = read_repaired(spark, folder).count()
+    repairs = [("day_from_url", seen["recovered"]), ("topic_respelled", topics), ("repeat_removed", seen["rows"] - stored)]
+    write_table(spark.createDataFrame(repairs, "repair string, rows long").coalesce(1), f"{folder}/repairs")
+
+
+def read_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired archive that `repair_job` stored, with its columns in declared order."""
+    return read_stored(spark, f"{folder}/articles", ARTICLE_COLUMNS, ARTICLES_SCHEMA)
+
+
 def mart_summary(spark: SparkSession, layout: Layout, names) -> DataFrame:
     """(mart, rows, measure_sum) of stored marts, read back from their folders."""
     parts = [

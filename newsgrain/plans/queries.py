@@ -31,7 +31,7 @@ from newsgrain.operators import (
 from newsgrain.operators import clean as cleaning
 from newsgrain.operators import feed as feeds
 from newsgrain.operators import keywords as kw
-from newsgrain.plans import history, incremental, jobs, publish, revisions
+from newsgrain.plans import history, incremental, jobs, publish, releases, revisions
 from newsgrain.plans.layout import Layout
 from newsgrain.schemas import MART_SCHEMAS, RAW_COLUMNS, TRACKED_TOPICS
 from newsgrain.sources import catalog
@@ -114,6 +114,13 @@ def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.distinct_articles(clean_rows(spark, data_dir))
 
 
+def repaired_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with lost days recovered, topic spellings unified and exact repeats removed, as stored."""
+    folder = new_run_folder(spark, "repaired")
+    jobs.repair_job(raw_articles(spark, data_dir), folder)
+    return jobs.read_repaired(spark, folder)
+
+
 # ---------------------------------------------------------------- volume
 
 
@@ -523,6 +530,24 @@ def mart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.mart_revisions(marts, spark.read.parquet(f"{layout.root}/changes"), lexicon(spark, data_dir))
 
 
+def mart_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the marts of the archive, then those with the deliveries merged in, then go back to the first."""
+    root = new_run_folder(spark, "releases")
+    lex = lexicon(spark, data_dir)
+
+    def marts_of(clean: DataFrame):
+        def store(layout: Layout) -> None:
+            jobs.volume_marts_job(clean, layout)
+            jobs.keywords_job(clean, lex, layout)
+
+        return store
+
+    first = releases.publish(spark, root, marts_of(clean_rows(spark, data_dir)))
+    releases.publish(spark, root, marts_of(feed_upsert_articles(spark, data_dir)))
+    releases.go_back(spark, root, first)
+    return releases.release_summary(spark, root)
+
+
 # ---------------------------------------------------------------- estimates and similarity
 
 
@@ -609,12 +634,12 @@ _MART_SQL = {
 }
 
 
-def _summary_sql(label: str, names) -> str:
+def _summary_sql(label: str, names, marts=_MART_SQL) -> str:
     """SQL of (label, rows, measure_sum) over the marts' SQL statements."""
     return "\nUNION ALL\n".join(
         f"SELECT '{n}' AS {label}, count(*) AS rows, CAST(coalesce(sum({m}), 0) AS DOUBLE) AS measure_sum "
         f"FROM ({sql})"
-        for n, (sql, m) in ((n, _MART_SQL[n]) for n in names)
+        for n, (sql, m) in ((n, marts[n]) for n in names)
     )
 
 
@@ -671,3 +696,14 @@ PUBLISHED_TABLES_SQL = "\nUNION ALL\n".join(
     for n, (sql, _) in _MART_SQL.items()
     for t in ("jdbc", "catalog")
 )
+
+_MERGED_MART_SQL = {
+    name: (sql.replace(cleaning.CLEAN_ROWS_SQL, feeds.FEED_UPSERT_ARTICLES_SQL), measure)
+    for name, (sql, measure) in _MART_SQL.items()
+}
+
+MART_RELEASES_SQL = f"""
+SELECT 1 AS release, *, true AS current FROM ({_summary_sql("mart", _MART_SQL)})
+UNION ALL
+SELECT 2, *, false FROM ({_summary_sql("mart", _MERGED_MART_SQL, _MERGED_MART_SQL)})
+"""

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,6 +71,17 @@ def read_stored(spark: SparkSession, path: str, columns: Sequence[str], schema:
     return reader.parquet(path).select(*columns)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever storage it lies."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       bound_by: DataFrame | None = None) -> DataFrame:
     """Mark `df` for a broadcast join only when it provably holds at most `max_rows` rows.

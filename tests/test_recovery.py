@@ -68,6 +68,21 @@ def test_a_merge_stopped_in_the_swap_is_finished_by_the_next(spark, stored, tmp_
     assert dates(spark, stored) == [("a", "2021-05-01"), ("b", "2021-02-04")]
 
 
+def test_a_refresh_recounts_only_what_later_merges_touched(spark, stored, tmp_path):
+    mart = tmp_path / "root" / "mart_monthly_total"
+    incremental.store_monthly_partitioned(jobs.read_clean(spark, stored), str(mart))
+    touched = merge(spark, stored, tmp_path, delivery(1, "a", "2020-06-01"))
+    got = incremental.refresh_monthly(spark, stored.clean, touched, str(mart)).collect()
+    assert sorted(map(tuple, got)) == [(2020, 6, 1), (2021, 2, 1)]
+
+    files = sorted(mart.glob("year=2020/*/*.parquet"))
+    merge(spark, stored, tmp_path, delivery(2, "b", "2021-03-03"))
+    for _ in range(2):
+        got = incremental.refresh_monthly(spark, stored.clean, touched, str(mart)).collect()
+        assert sorted(map(tuple, got)) == [(2020, 6, 1), (2021, 3, 1)]
+        assert sorted(mart.glob("year=2020/*/*.parquet")) == files
+
+
 def test_finished_stages_count_only_for_the_same_files(spark, tmp_path):
     source = tmp_path / "export"
     source.mkdir()

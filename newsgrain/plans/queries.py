@@ -22,6 +22,7 @@ from newsgrain.operators import (
     lemma_rules,
     neighbours,
     phrases,
+    related,
     search,
     shifts,
     similarity,
@@ -359,6 +360,14 @@ def nearest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_lemmas(spark.read.parquet(folder))
 
 
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every article, the five others closest to it in content, from stored vectors."""
+    folder = new_run_folder(spark, "article-vectors")
+    articles = cleaning.distinct_articles(themed_rows(spark, data_dir))
+    write_table(related.url_vectors(articles, lexicon(spark, data_dir)), folder)
+    return related.related_urls(spark.read.parquet(folder))
+
+
 # ---------------------------------------------------------------- search
 
 

@@ -76,7 +76,7 @@ def responses(net: Network, rows: np.ndarray) -> np.ndarray:
     coded = net.codes.take(rows, axis=0).reshape(len(rows), -1)
     parts = (coded @ net.filters.reshape(STEP * CODES, -1)).reshape(len(rows), TAPS, FILTERS)
     out = np.zeros((len(rows), FILTERS), np.float32) + net.filter_bias
-    for tap in range(TAPS):
+    for tap in range(min(TAPS, len(rows))):
         out[:len(rows) - tap] += parts[tap:, tap]
     return out
 

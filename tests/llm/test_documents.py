@@ -191,6 +191,18 @@ def test_a_text_scores_the_same_alone_and_between_others():
     assert byte_scores(net, texts[::-1]) == pytest.approx(alone[::-1], abs=1e-5)
 
 
+@pytest.mark.parametrize("left", range(1, 5))
+def test_a_text_that_just_passes_the_end_of_a_part_is_scored(left):
+    rows = (1 << 15) + left
+    text = prose(21, 40_000).encode()[:quality_network.STEP * (rows - quality_network.TAPS + 1)]
+    net = quality_network.Network.random(5)
+    chunks, _ = quality_network.chunked(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert len(chunks) == rows
+    strongest = quality_network.responses(net, chunks)[:1 - quality_network.TAPS].max(axis=0)
+    expected = 1 / (1 + np.exp(-(np.maximum(strongest, 0) @ net.weights + net.bias[0])))
+    assert byte_scores(net, [text])[0] == pytest.approx(expected, abs=1e-5)
+
+
 def test_slopes_do_not_depend_on_the_order_of_texts():
     net, texts = quality_network.Network.random(5), [prose(s, s % 4).encode() for s in range(24)]
     labels, weight = np.arange(24, dtype=np.float32) % 2, np.ones(24, np.float32)

@@ -10,6 +10,7 @@ where it lies, without a shuffle.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
@@ -172,15 +173,25 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     found = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         .withColumn("upto", F.sum(F.octet_length("text").cast("long")).over(by_size)).where(F.col("upto") <= sample_bytes)
-        .orderBy("doc_id", "text").toArrow()
+        .select("doc_id", "text", "label").repartition(1).sortWithinPartitions("doc_id", "text")
     )
-    values = found.column("label").to_numpy().astype(np.float32)
-    if len(set(values.tolist())) < 2:
-        net = Network.random()
-        net.weights[:] = 0
-        net.bias[:] = np.log(min(max(share, 1e-3), 1 - 1e-3) / (1 - min(max(share, 1e-3), 1 - 1e-3)))
-        return net
-    return fit([t.encode() for t in found.column("text").to_pylist()], values, share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, values = [], []
+        for batch in batches:
+            texts += [t.encode() for t in batch.column("text").to_pylist()]
+            values += batch.column("label").to_pylist()
+        if len(set(values)) == 2:
+            yield pa.record_batch({"net": [pickle.dumps(fit(texts, np.array(values, np.float32), share))]})
+
+    # The texts stay with the task that fits; only the network comes back.
+    ship_package(documents.sparkSession)
+    for row in found.mapInArrow(run, "net binary").collect():
+        return pickle.loads(row["net"])
+    net = Network.random()
+    net.weights[:] = 0
+    net.bias[:] = np.log(min(max(share, 1e-3), 1 - 1e-3) / (1 - min(max(share, 1e-3), 1 - 1e-3)))
+    return net
 
 
 def score(documents: DataFrame, net: Network) -> DataFrame:

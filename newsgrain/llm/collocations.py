@@ -2,9 +2,10 @@
 
 Phrases grow word by word. A phrase can only be frequent if all its shorter parts are, so
 a sieve of the frequent parts leaves out most windows of text before they are gathered.
-The phrases found go into double-array tries of bounded size, which are sent to all
-tasks. Each task moves all positions of its texts through a trie together and counts
-where they arrive; the tasks' counts are summed.
+The phrases found are dealt out by their first two words and go into double-array tries of
+bounded size, one for each part. The texts are read once more: the words from every
+position go to the part of the first two. There they move through the trie together,
+and where they arrive is counted.
 
 All scores are exact: counts are multiplied as decimals of up to 38 digits.
 """
@@ -13,13 +14,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgrain.llm.phrase_trie import phrase_trie
+from newsgrain.llm.phrase_trie import PhraseTrie, phrase_trie, windows
 from newsgrain.llm.words import NOT_SPACE, Words, blocks, mixed, split_words
 from newsgrain.session import ship_package
 from newsgrain.sources.tables import load, new_run_folder
@@ -31,8 +33,10 @@ WORD_BYTES = NOT_SPACE.copy()
 WORD_BYTES[list(ENDS)] = False
 # Bits of the sieve: 8 MB, whatever the number of phrases. A fuller sieve only lets more through.
 SIEVE_BITS = 26
-# Phrases of one trie; more phrases make more tries, each with its own pass over the texts.
-TRIE_PHRASES = 1_000_000
+# Phrases of one trie, on average; more phrases make more tries.
+TRIE_PHRASES = 250_000
+# Text positions gathered before they are dealt out, and before they move through a trie.
+POSITIONS = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,6 +106,12 @@ def _sieve(phrases: DataFrame, length: int) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def _passes(sieve: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """Whether the sieve has a bit for each sequence of keys."""
+    bit = _hash(keys) >> np.uint64(64 - SIEVE_BITS)
+    return sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+
+
 def frequent_phrases(texts: DataFrame, parts: DataFrame, length: int, least: int) -> DataFrame:
     """(k0, k1, ...): phrases of `length` words that occur `least` times or more.
 
@@ -111,13 +121,10 @@ def frequent_phrases(texts: DataFrame, parts: DataFrame, length: int, least: int
     columns = [f"k{i}" for i in range(length)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.uint64(64 - SIEVE_BITS)
         for batch in blocks(batches):
             _, keys, piece = language_words(batch)
             size = max(0, len(keys) - length + 1)
-            part = [keys[i:i + size + 1] for i in range(length - 1)]
-            bit = _hash(part) >> shift
-            passes = sieve.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+            passes = _passes(sieve.value, [keys[i:i + size + 1] for i in range(length - 1)])
             at = np.flatnonzero(passes[:size] & passes[1:size + 1] & (piece[:size] == piece[length - 1:length - 1 + size]))
             _, first, times = np.unique(_hash([keys[at + i] for i in range(length)]), return_index=True, return_counts=True)
             found = {c: keys[at[first] + i].view(np.int64) for i, c in enumerate(columns)}
@@ -130,37 +137,101 @@ def frequent_phrases(texts: DataFrame, parts: DataFrame, length: int, least: int
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """(phrase, n): how often each phrase occurs within one piece of text, overlaps included.
 
-    phrases: (phrase), different arrays of word keys. Phrases without occurrence are left out.
+    phrases: (phrase), different arrays of two or more word keys, stored, as they are read
+    several times. Phrases without occurrence are left out. The texts are read once.
     """
     spark = texts.sparkSession
-    tries = -(-phrases.count() // TRIE_PHRASES)
-    found = spark.createDataFrame([], "phrase array<long>, n long")
-    for part in range(tries):
-        rows = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == part).toArrow().column("phrase").combine_chunks()
-        if not len(rows):
-            continue
-        lengths = rows.value_lengths().to_numpy()
-        table = np.zeros((len(rows), int(lengths.max())), np.uint64)
-        table[np.arange(table.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy().view(np.uint64)
-        found = found.unionByName(_trie_counts(texts, spark.sparkContext.broadcast(phrase_trie(table))))
-    return found.groupBy("phrase").agg(F.sum("n").alias("n"))
-
-
-def _trie_counts(texts: DataFrame, shared) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        total = np.zeros(len(trie.phrases), np.int64)
+    size = phrases.agg(F.count(F.lit(1)).alias("phrases"), F.max(F.size("phrase")).alias("longest")).first()
+    if not size["phrases"]:
+        return spark.createDataFrame([], "phrase array<long>, n long")
+    longest = size["longest"]
+    parts = max(-(-size["phrases"] // TRIE_PHRASES), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    heads = phrases.select(F.col("phrase")[0].alias("k0"), F.col("phrase")[1].alias("k1"))
+    sieve = spark.sparkContext.broadcast(_sieve(heads, 2))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("phrase")
+            table = np.zeros((len(lists), longest + 1), np.uint64)
+            table[np.arange(longest + 1) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy().view(np.uint64)
+            yield _dealt(table, parts, in_text=False)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, positions = [], 0
         for batch in blocks(batches):
             _, keys, piece = language_words(batch)
-            total += trie.counts(keys, piece)
-        for at in np.array_split(np.flatnonzero(total), np.count_nonzero(total) // 10_000 + 1):
-            keys = trie.phrases[at]
-            offsets = np.append(0, np.cumsum(np.count_nonzero(keys, axis=1))).astype(np.int32)
-            yield pa.record_batch({
-                "phrase": pa.ListArray.from_arrays(offsets, pa.array(keys[keys > 0].view(np.int64))), "n": total[at],
-            })
+            at = np.flatnonzero(_passes(sieve.value, [keys[:-1], keys[1:]]) & (piece[:-1] == piece[1:]))
+            waiting.append(windows(keys, piece, at, longest))
+            positions += len(at)
+            if positions >= POSITIONS:
+                yield _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
+                waiting, positions = [], 0
+        if positions:
+            yield _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
+
+    schema = "part int, in_text boolean, rows binary"
+    both = phrases.mapInArrow(known, schema).unionByName(texts.mapInArrow(read, schema))
+    # In every part the phrases come first.
+    ordered = both.repartition("part").sortWithinPartitions("part", "in_text")
+    return ordered.mapInArrow(_trie_counts(longest), "phrase array<long>, n long")
+
+
+def _counted(found: np.ndarray) -> np.ndarray:
+    """The different rows of `found`, each followed by how often it occurs."""
+    _, first, times = np.unique(_hash(list(found.T)), return_index=True, return_counts=True)
+    return np.column_stack([found[first], times.astype(np.uint64)])
+
+
+def _dealt(rows: np.ndarray, parts: int, in_text: bool) -> pa.RecordBatch:
+    """The rows of each part, chosen by their first two keys, as the bytes of one value."""
+    part = (_hash([rows[:, 0], rows[:, 1]]) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    part, rows = part[order], rows[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    values = [rows[a:b].tobytes() for a, b in zip(first.tolist(), [*first[1:].tolist(), len(rows)], strict=True)]
+    return pa.record_batch({
+        "part": part[first], "in_text": pa.array([in_text] * len(first), pa.bool_()), "rows": pa.array(values, pa.binary()),
+    })
+
+
+def _trie_counts(longest: int):
+    """Counts the phrases of one part after another, each part by a trie of its own."""
 
-    return texts.mapInArrow(run, "phrase array<long>, n long")
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+        for batch in batches:
+            for part, in_text, rows in zip(*(batch.column(c) for c in ("part", "in_text", "rows")), strict=True):
+                yield part.as_py(), in_text.as_py(), np.frombuffer(rows.as_buffer(), np.uint64).reshape(-1, longest + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_part in groupby(values(batches), key=lambda value: value[0]):
+            trie, total, waiting, positions = None, None, [], 0
+            for in_text, group in groupby(of_part, key=lambda value: value[1]):
+                if not in_text:
+                    trie = phrase_trie(np.concatenate([rows for _, _, rows in group])[:, :longest])
+                    total = np.zeros(len(trie.phrases), np.int64)
+                elif trie is not None:
+                    for _, _, rows in group:
+                        waiting.append(rows)
+                        positions += len(rows)
+                        if positions >= POSITIONS:
+                            total += _moved(trie, waiting)
+                            waiting, positions = [], 0
+            if waiting:
+                total += _moved(trie, waiting)
+            if trie is not None and total.any():
+                at = np.flatnonzero(total)
+                keys = trie.phrases[at]
+                offsets = np.append(0, np.cumsum(np.count_nonzero(keys, axis=1))).astype(np.int32)
+                yield pa.record_batch({
+                    "phrase": pa.ListArray.from_arrays(offsets, pa.array(keys[keys > 0].view(np.int64))), "n": total[at],
+                })
+
+    return run
+
+
+def _moved(trie: PhraseTrie, waiting: list[np.ndarray]) -> np.ndarray:
+    rows = np.concatenate(waiting)
+    return trie.window_counts(rows[:, :-1], rows[:, -1].astype(np.int64))
 
 
 def _exact(count: str) -> Column:

@@ -30,29 +30,42 @@ class PhraseTrie:
 
     def counts(self, keys: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """How often each phrase occurs. keys: the words in text order; piece: a phrase stays in one."""
+        at = np.arange(len(keys))
+        return self.window_counts(windows(keys, piece, at, self.phrases.shape[1]), np.ones(len(keys), np.int64))
+
+    def window_counts(self, found: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each phrase begins a window. found: one row of word keys for each; times: how often it occurs."""
         total = np.zeros(len(self.phrases), np.int64)
-        if not len(self.phrases) or not len(keys):
+        if not len(self.phrases) or not len(found):
             return total
-        number = np.searchsorted(self.words, keys)
-        number[number == len(self.words)] = 0
-        known = self.words[number] == keys
-        at = np.flatnonzero(known)
-        state = np.zeros(len(at), np.int32)
+        at, state = np.arange(len(found)), np.zeros(len(found), np.int32)
         for length in range(self.phrases.shape[1]):
-            inside = at + length < len(keys)
-            at, state = at[inside], state[inside]
-            word = at + length
-            inside = known[word] & (piece[word] == piece[at])
-            at, state, spelled = at[inside], state[inside], number[word[inside]]
+            key = found[at, length]
+            number = np.searchsorted(self.words, key)
+            number[number == len(self.words)] = 0
+            known = self.words[number] == key
+            at, state, spelled = at[known], state[known], number[known]
             for digit in reversed(range(self.digits())):
                 target = self.base[state] ^ (spelled >> 8 * digit & 255)
                 goes_on = self.check[target] == state
                 at, state, spelled = at[goes_on], target[goes_on], spelled[goes_on]
-            found = self.accepts[state]
-            total += np.bincount(found[found >= 0], minlength=len(total))
+            phrase = self.accepts[state]
+            ends = phrase >= 0
+            # Sums of floats are exact here: counts stay far below 2 ** 53.
+            total += np.bincount(phrase[ends], times[at[ends]], len(total)).astype(np.int64)
         return total
 
 
+def windows(keys: np.ndarray, piece: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The `length` words from each place in `at`, one row for each; 0 beyond the end of its piece."""
+    out = np.zeros((len(at), length), np.uint64)
+    for i in range(length):
+        inside = np.flatnonzero(at + i < len(keys))
+        inside = inside[piece[at[inside] + i] == piece[at[inside]]]
+        out[inside, i] = keys[at[inside] + i]
+    return out
+
+
 def phrase_trie(phrases: np.ndarray) -> PhraseTrie:
     """Build the trie. phrases: one row of unsigned 64-bit word keys for each different phrase."""
     words = np.unique(phrases[phrases > 0])

@@ -19,6 +19,9 @@ from newsgrain.operators.clean import DISTINCT_ARTICLES_SQL
 from newsgrain.operators.keywords import STOP_LIST_SQL, keep_lemma, lemmatize, prepare_lexicon
 from newsgrain.sources.tables import write_table
 
+# Documents whose words one task counts, on average, so that its memory does not follow the archive's size.
+PART_DOCUMENTS = 10_000
+
 
 def build_index(articles: DataFrame, lexicon: DataFrame, folder: str) -> None:
     """Index titles and bodies (url, title, text); replaces an earlier index in `folder`.
@@ -33,7 +36,9 @@ def build_index(articles: DataFrame, lexicon: DataFrame, folder: str) -> None:
     write_table(numbered, f"{folder}/documents")
 
     # One exchange by document serves both counts below.
-    spread = spark.read.parquet(f"{folder}/documents").select("doc", "words").repartition("doc")
+    stored = spark.read.parquet(f"{folder}/documents")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored.count() // PART_DOCUMENTS))
+    spread = stored.select("doc", "words").repartition(parts, "doc")
     counts = spread.select("doc", F.explode("words").alias("word")).groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
     lemmas = lemmatize(counts, prepare_lexicon(lexicon)).where(keep_lemma(F.col("lemma")))
     per_lemma = lemmas.groupBy("doc", "lemma").agg(F.sum("n").alias("f"))
@@ -41,7 +46,7 @@ def build_index(articles: DataFrame, lexicon: DataFrame, folder: str) -> None:
         F.sum("f").alias("terms"), F.collect_list(F.struct("lemma", "f")).alias("found")
     )
     postings = per_document.select("doc", "terms", F.explode("found").alias("hit")).select("hit.lemma", "doc", "hit.f", "terms")
-    write_table(postings.repartitionByRange("lemma", "doc").sortWithinPartitions("lemma", "doc"), f"{folder}/postings")
+    write_table(postings.repartitionByRange(parts, "lemma", "doc").sortWithinPartitions("lemma", "doc"), f"{folder}/postings")
 
     stored = spark.read.parquet(f"{folder}/postings")
     write_table(stored.groupBy("lemma").agg(F.count(F.lit(1)).alias("n")), f"{folder}/lemmas")

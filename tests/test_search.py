@@ -49,3 +49,13 @@ def test_a_search_reads_the_index_alone(spark, tmp_path):
     plan = search(spark, folder, ["рынок"], lexicon, k=1)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lemma), EqualTo(lemma,рынок)" in plan or "In(lemma, [рынок])" in plan
     assert search(spark, folder, ["рынок"], lexicon, k=1).count() == 1
+
+
+def test_more_documents_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsgrain.operators.search.PART_DOCUMENTS", 5, raising=False)
+    rows = [(f"u{i}", f"слово номер{chr(1072 + i % 32)}", "цены на рынке") for i in range(400)]
+    lexicon = spark.createDataFrame(FORMS, "word string, lemma string")
+    build_index(spark.createDataFrame(rows, "url string, title string, text string"), lexicon, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/postings")
+    assert len(stored.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert search(spark, str(tmp_path), ["цены"], lexicon).count() == 10

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from newsgrain.llm.phrase_trie import PhraseTrie, phrase_trie, windows
 from newsgrain.llm.words import NOT_SPACE, Words, blocks, mixed, split_words
-from newsgrain.session import ship_package
+from newsgrain.session import bounded_batches, ship_package
 from newsgrain.sources.tables import load, new_run_folder
 
 NO_LANGUAGE = "und"
@@ -37,6 +37,8 @@ SIEVE_BITS = 26
 TRIE_PHRASES = 250_000
 # Text positions gathered before they are dealt out, and before they move through a trie.
 POSITIONS = 1 << 19
+# Parts whose rows leave a task in one batch.
+PARTS_AT_ONCE = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,7 +156,7 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             lists = batch.column("phrase")
             table = np.zeros((len(lists), longest + 1), np.uint64)
             table[np.arange(longest + 1) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy().view(np.uint64)
-            yield _dealt(table, parts, in_text=False)
+            yield from _dealt(table, parts, in_text=False)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, positions = [], 0
@@ -164,10 +166,10 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             waiting.append(windows(keys, piece, at, longest))
             positions += len(at)
             if positions >= POSITIONS:
-                yield _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
+                yield from _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
                 waiting, positions = [], 0
         if positions:
-            yield _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
+            yield from _dealt(_counted(np.concatenate(waiting)), parts, in_text=True)
 
     schema = "part int, in_text boolean, rows binary"
     both = phrases.mapInArrow(known, schema).unionByName(texts.mapInArrow(read, schema))
@@ -182,16 +184,18 @@ def _counted(found: np.ndarray) -> np.ndarray:
     return np.column_stack([found[first], times.astype(np.uint64)])
 
 
-def _dealt(rows: np.ndarray, parts: int, in_text: bool) -> pa.RecordBatch:
+def _dealt(rows: np.ndarray, parts: int, in_text: bool) -> Iterator[pa.RecordBatch]:
     """The rows of each part, chosen by their first two keys, as the bytes of one value."""
     part = (_hash([rows[:, 0], rows[:, 1]]) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     part, rows = part[order], rows[order]
     first = np.flatnonzero(np.diff(part, prepend=-1))
     values = [rows[a:b].tobytes() for a, b in zip(first.tolist(), [*first[1:].tolist(), len(rows)], strict=True)]
-    return pa.record_batch({
+    dealt = pa.record_batch({
         "part": part[first], "in_text": pa.array([in_text] * len(first), pa.bool_()), "rows": pa.array(values, pa.binary()),
     })
+    for start in range(0, len(dealt), PARTS_AT_ONCE):
+        yield dealt.slice(start, PARTS_AT_ONCE)
 
 
 def _trie_counts(longest: int):
@@ -234,6 +238,14 @@ def _moved(trie: PhraseTrie, waiting: list[np.ndarray]) -> np.ndarray:
     return trie.window_counts(rows[:, :-1], rows[:, -1].astype(np.int64))
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """The table, written to `path` and read back. Its Python functions get small batches."""
+    spark = table.sparkSession
+    with bounded_batches(spark):
+        table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _exact(count: str) -> Column:
     return F.col(count).cast("decimal(15,0)")
 
@@ -284,17 +296,13 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, share:
     folder = new_run_folder(spark, "collocations")
     texts = _texts(documents)
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    words = stored(word_counts(texts), "words")
+    words = stored(word_counts(texts), f"{folder}/words")
     found = words.where(F.col("n") >= least).select(F.col("key").alias("k0"))
     candidates = spark.createDataFrame([], "phrase array<long>")
     for length in range(2, longest + 1):
-        found = stored(frequent_phrases(texts, found, length, least), f"phrases-{length}")
+        found = stored(frequent_phrases(texts, found, length, least), f"{folder}/phrases-{length}")
         candidates = candidates.unionByName(found.select(F.array(*found.columns).alias("phrase")))
-    phrases = stored(count_phrases(texts, candidates).where(F.col("n") >= least), "counts")
+    phrases = stored(count_phrases(texts, candidates).where(F.col("n") >= least), f"{folder}/counts")
 
     counts = phrases.unionByName(words.where(F.col("n") >= least).select(F.array("key").alias("phrase"), "n"))
     alone = F.col("longer").isNull() | (100 * F.col("longer") < share * F.col("a"))

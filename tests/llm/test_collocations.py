@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from newsgrain.llm import collocations as collocations_module
-from newsgrain.llm.collocations import collocations
+from newsgrain.llm.collocations import collocations, stored
 from newsgrain.llm.phrase_trie import phrase_trie
 
 DOCUMENTS = "doc_id long, lang string, text string"
@@ -72,3 +74,16 @@ def test_trie_holds_many_phrases():
 def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], DOCUMENTS)).count() == 0
     assert collocations(spark.createDataFrame([(1, "en", "one two three")], DOCUMENTS)).count() == 0
+
+
+def test_long_texts_reach_tasks_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = [row["bytes"] for row in stored(texts.mapInArrow(sizes, "bytes long"), str(tmp_path / "sizes")).collect()]
+    assert sum(found) > 20_000_000
+    assert max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

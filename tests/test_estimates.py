@@ -88,3 +88,17 @@ def test_near_duplicates_on_made_up_headlines(spark):
     assert got[("u1", "u2")] == 1.0
     assert got[("u1", "u3")] == pytest.approx(6 / 7)
     assert ("u1", "u4") not in got
+
+
+def test_headline_pairs_are_grouped_only_where_they_may_repeat(spark, capsys):
+    # Made-up headlines: many urls share one, and some urls have several versions.
+    title = "Власти объявили новые меры поддержки бизнеса"
+    rows = [(f"u{i:02}", title + (" сегодня" if i % 3 else "")) for i in range(20)]
+    rows += [("u01", title), ("u02", title), ("u02", title), ("u03", "Погода на выходные обещает дожди")]
+    clean = spark.createDataFrame(rows, "url string, title string")
+    pairs = similarity.near_duplicate_titles(clean)
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, brute_force_pairs(clean).collect()))
+    capsys.readouterr()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Union") < plan.index("HashAggregate")
